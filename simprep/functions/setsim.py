@@ -52,6 +52,18 @@ def prefix_length(n: Column, p: int, q: int) -> Column:
     return F.greatest(F.lit(0), F.least(n, length)).cast("int")
 
 
+def index_prefix_length(n: Column, p: int, q: int) -> Column:
+    """Prefix to index for the smaller set of a pair: ``n - ceil(2p*n/(p+q)) + 1`` in [0, n].
+
+    When the smaller set is indexed with this shorter prefix and the larger one probes
+    with ``prefix_length``, a qualifying pair still shares an item within both, because
+    the overlap it needs is at least ``2*tau/(1+tau)`` times the smaller size.
+    """
+    n = n.cast("bigint")
+    length = n - floor_div(F.lit(2 * p) * n + F.lit(p + q - 1), p + q) + F.lit(1)
+    return F.greatest(F.lit(0), F.least(n, length)).cast("int")
+
+
 def required_overlap(n1: Column, n2: Column, p: int, q: int) -> Column:
     """Smallest shared-item count two sets of these sizes need: ``ceil(p*(n1+n2)/(p+q))``."""
     total = n1.cast("bigint") + n2.cast("bigint")
@@ -65,6 +77,29 @@ def sizes_compatible(n1: Column, n2: Column, p: int, q: int) -> Column:
     return F.lit(p) * big <= F.lit(q) * small
 
 
+def min_overlap(n1: Column, n2: Column, tau: float) -> Column:
+    """Smallest overlap ``o`` for which the double test ``o / (n1 + n2 - o) >= tau`` holds.
+
+    The double ratio only grows with ``o``, so comparing one intersection size with this
+    bound decides the threshold exactly as the double test would, while the bound itself
+    costs a few divisions. ``m`` estimates ``ceil(tau*(n1+n2)/(1+tau))`` and may be off
+    by one either way; the true bound lies in ``m-2 .. m+1`` and is found by testing.
+    """
+    union = (n1 + n2).cast("double")
+    t = F.lit(float(tau))
+    m = F.ceil(t * union / (F.lit(1.0) + t)).cast("bigint")
+
+    def passes(o: Column) -> Column:
+        return (o.cast("double") / (union - o.cast("double"))) >= t
+
+    return (
+        F.when(passes(m - 2), m - 2)
+        .when(passes(m - 1), m - 1)
+        .when(passes(m), m)
+        .otherwise(m + 1)
+    )
+
+
 def jaccard(overlap: Column, n1: Column, n2: Column) -> Column:
     """Intersection size over union size, as an unrounded double."""
     return overlap.cast("double") / (n1 + n2 - overlap).cast("double")

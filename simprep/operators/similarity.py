@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from simprep.functions.setsim import (
     check_tau,
+    index_prefix_length,
     jaccard,
+    min_overlap,
     prefix_length,
     required_overlap,
     sizes_compatible,
@@ -57,23 +59,24 @@ def prefix_postings(
     id_col: str = "id",
     group_col: str | None = "year",
     keep_tokens: bool = True,
+    index_side: bool = False,
 ) -> DataFrame:
     """One row per basket and prefix position: ``pos`` (0-based) and ``token``.
 
-    The prefix holds the ``prefix_length`` rarest tokens. With ``keep_tokens`` every row
-    carries the basket's full token list, which the join uses to verify candidates
-    without joining the sets back in.
+    The prefix holds the ``prefix_length`` rarest tokens, or the shorter
+    ``index_prefix_length`` with ``index_side`` (for the smaller set of each pair). With
+    ``keep_tokens`` every row carries the basket's full token list, which the join uses
+    to verify candidates without joining the sets back in.
     """
     p, q = tau_fraction(tau)
     keys = _keys(id_col, group_col)
     carried = ["tokens"] if keep_tokens else []
+    length = (index_prefix_length if index_side else prefix_length)(F.col("n"), p, q)
     return encoded.select(
         *keys,
         "n",
         *carried,
-        F.posexplode(F.slice("tokens", F.lit(1), prefix_length(F.col("n"), p, q))).alias(
-            "pos", "token"
-        ),
+        F.posexplode(F.slice("tokens", F.lit(1), length)).alias("pos", "token"),
     )
 
 
@@ -106,6 +109,10 @@ def _side(df: DataFrame, suffix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{c}{suffix}") for c in df.columns])
 
 
+def overlap_of(tokens1: Column, tokens2: Column) -> Column:
+    return F.size(F.array_intersect(tokens1, tokens2)).cast("int")
+
+
 def pair_conditions(
     tau: float,
     id_col: str = "id",
@@ -113,23 +120,41 @@ def pair_conditions(
     cross_group: bool = True,
     length_filter: bool = True,
     position_filter: bool = True,
+    verify: bool = False,
+    smaller_first: bool = False,
 ) -> Column:
     """The residual join condition between a left (``*1``) and right (``*2``) posting.
 
-    * ids in order (each unordered pair once) and, with a group, different groups;
+    * ids in order (each unordered pair once) and, with a group, different groups; with
+      ``smaller_first`` the left side is instead the smaller set, by (n, group, id);
     * length filter: sizes close enough to reach the threshold;
     * positional filter: enough items left from the shared one on;
-    * first shared prefix item only: no earlier token of one prefix is in the other.
+    * first shared prefix item only: no earlier token of one prefix is in the other;
+    * with ``verify``, the exact test ``sim >= tau`` on the full sets.
 
     The positional test can only get stricter at later shared items, so checking it at
-    the first shared item loses nothing.
+    the first shared item loses nothing. Conjuncts are ordered cheapest first, so the
+    set intersection runs only for pairs that pass every integer test. (A filter on
+    ``sim`` placed above the join would be pushed into this condition ahead of the cheap
+    tests; that is why the threshold lives here.)
     """
     p, q = tau_fraction(tau)
     c = F.col
     n1, n2 = c("n1"), c("n2")
-    cond = c(f"{id_col}1") < c(f"{id_col}2")
+    i1, i2 = c(f"{id_col}1"), c(f"{id_col}2")
+    if smaller_first:
+        cond = i1 != i2
+    else:
+        cond = i1 < i2
     if group_col and cross_group:
         cond = cond & (c(f"{group_col}1") != c(f"{group_col}2"))
+    if smaller_first:
+        # left is the smaller set, ties broken by (group, id): a strict total order
+        tie = i1 < i2
+        if group_col:
+            g1, g2 = c(f"{group_col}1"), c(f"{group_col}2")
+            tie = (g1 < g2) | ((g1 == g2) & tie)
+        cond = cond & ((n1 < n2) | ((n1 == n2) & tie))
     if length_filter:
         cond = cond & sizes_compatible(n1, n2, p, q)
     if position_filter:
@@ -139,7 +164,10 @@ def pair_conditions(
     earlier_shared = F.arrays_overlap(
         F.slice("tokens1", F.lit(1), c("pos1")), F.slice("tokens2", F.lit(1), c("pos2"))
     )
-    return cond & ~earlier_shared
+    cond = cond & ~earlier_shared
+    if verify:
+        cond = cond & (overlap_of(c("tokens1"), c("tokens2")) >= min_overlap(n1, n2, tau))
+    return cond
 
 
 def candidate_pairs(
@@ -151,19 +179,26 @@ def candidate_pairs(
     cross_group: bool = True,
     length_filter: bool = True,
     position_filter: bool = True,
+    verify: bool = False,
+    index_postings: DataFrame | None = None,
 ) -> DataFrame:
     """Basket pairs sharing a prefix token and passing the filters, once per pair.
 
     Columns are those of the postings with suffix ``1`` (smaller id) and ``2``.
     ``hot`` (from ``hot_tokens``) lists tokens to salt; it must be small, as it is
-    broadcast to both sides.
+    broadcast to both sides. ``verify`` keeps only pairs reaching ``tau`` exactly.
+
+    With ``index_postings`` (short prefixes, see ``prefix_postings(index_side=True)``)
+    the smaller set of each pair joins through its short prefix and the larger through
+    ``postings``; the result is then re-oriented so ``id1 < id2``.
     """
-    left, right = postings, postings
+    smaller_first = index_postings is not None
+    left, right = (index_postings if smaller_first else postings), postings
     if hot is not None:
         salts = F.coalesce(F.col("salts"), F.lit(1))
         keyed = [F.col(k) for k in _keys(id_col, group_col)]
         left = (
-            postings.join(F.broadcast(hot), "token", "left")
+            left.join(F.broadcast(hot), "token", "left")
             .withColumn("salt", F.pmod(F.xxhash64(*keyed), salts.cast("bigint")).cast("int"))
             .drop("salts")
         )
@@ -177,15 +212,34 @@ def candidate_pairs(
     if hot is not None:
         on = on & (F.col("salt1") == F.col("salt2"))
     cond = on & pair_conditions(
-        tau, id_col, group_col, cross_group, length_filter, position_filter
+        tau, id_col, group_col, cross_group, length_filter, position_filter, verify,
+        smaller_first,
     )
     joined = a.join(b, cond, "inner")
-    return joined.drop(*[c for c in joined.columns if c.startswith("salt")])
+    joined = joined.drop(*[c for c in joined.columns if c.startswith("salt")])
+    if smaller_first:
+        joined = _orient_sides(joined, id_col)
+    return joined
+
+
+def _orient_sides(pairs: DataFrame, id_col: str) -> DataFrame:
+    """Swap every ``*1``/``*2`` column pair where ``id1 > id2``."""
+    swap = F.col(f"{id_col}1") > F.col(f"{id_col}2")
+    bases = [c[:-1] for c in pairs.columns if c.endswith("1") and f"{c[:-1]}2" in pairs.columns]
+    out = []
+    for c in pairs.columns:
+        base, side = c[:-1], c[-1:]
+        if base in bases:
+            other = f"{base}{'2' if side == '1' else '1'}"
+            out.append(F.when(swap, F.col(other)).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return pairs.select(*out)
 
 
 def score_pairs(candidates: DataFrame) -> DataFrame:
     """Add ``overlap``, ``union_size`` and ``sim`` from the two full token lists."""
-    overlap = F.size(F.array_intersect("tokens1", "tokens2")).cast("int")
+    overlap = overlap_of(F.col("tokens1"), F.col("tokens2"))
     return (
         candidates.withColumn("overlap", overlap)
         .withColumn("union_size", (F.col("n1") + F.col("n2") - F.col("overlap")).cast("int"))
@@ -231,9 +285,12 @@ def similar_basket_pairs(
     """Scored basket pairs at or above ``tau``, one row per basket pair."""
     tau = check_tau(tau)
     postings = prefix_postings(encoded, tau, id_col, group_col)
+    index = prefix_postings(encoded, tau, id_col, group_col, index_side=True)
     hot = hot_tokens(postings, hot_rows=hot_rows)
-    scored = score_pairs(candidate_pairs(postings, tau, id_col, group_col, hot=hot))
-    pairs = filter_threshold(scored, tau)
+    candidates = candidate_pairs(
+        postings, tau, id_col, group_col, hot=hot, verify=True, index_postings=index
+    )
+    pairs = score_pairs(candidates)
     if tau > 1:
         pairs = pairs.where(F.lit(False))
     return pairs
@@ -245,13 +302,19 @@ def encode_for_join(
     group_col: str | None = "year",
     stage: bool = True,
 ) -> DataFrame:
-    """Rank the items and encode the baskets, staging both under the shared folder.
+    """Rank the items and encode the baskets, staging each step under the shared folder.
 
-    Staging fixes the rank order once for both sides of the self-join and cuts the
-    lineage before the join; the dictionary's row count is checked before it is
-    broadcast.
+    The baskets feed the frequencies, the range sampling of the ranking and the
+    encoding, so they are written once instead of recomputed three times. Staging also
+    fixes the rank order once for both sides of the self-join and cuts the lineage
+    before the join. The dictionary's row count is checked before it is broadcast.
     """
-    ranks = rank_items(item_frequencies(baskets))
+    if stage:
+        baskets = stage_table(baskets, "baskets")
+    frequencies = item_frequencies(baskets)
+    if stage:
+        frequencies = stage_table(frequencies, "item-frequencies")
+    ranks = rank_items(frequencies)
     if stage:
         ranks = stage_table(ranks, "item-ranks")
     small = has_at_most(ranks, MAX_BROADCAST_ITEMS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simprep.session import spread_small_scan
 from simprep.sources.transactions import scan_landed_log
 
 
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def transaction_log(spark: SparkSession, data_dir: str, with_landing: bool = False) -> DataFrame:
     """The landed purchase-line log ``txn_lines`` with its declared schema."""
-    return scan_landed_log(spark, table_path(data_dir, "txn_lines"), with_landing)
+    return spread_small_scan(scan_landed_log(spark, table_path(data_dir, "txn_lines"), with_landing))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,16 @@ def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
     Beyond the bound the DataFrame is returned unchanged and Spark plans a shuffle join.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer partitions than the cluster has cores.
+
+    A large input arrives in many splits and is returned untouched (no shuffle). A
+    single small file arrives as one split, and the parsing that precedes the first
+    shuffle would otherwise run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
