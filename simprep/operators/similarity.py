@@ -193,7 +193,32 @@ def candidate_pairs(
     ``postings``; the result is then re-oriented so ``id1 < id2``.
     """
     smaller_first = index_postings is not None
-    left, right = (index_postings if smaller_first else postings), postings
+    left = index_postings if smaller_first else postings
+    cond = pair_conditions(
+        tau, id_col, group_col, cross_group, length_filter, position_filter, verify,
+        smaller_first,
+    )
+    joined = salted_self_join(left, postings, cond, id_col, group_col, hot)
+    if smaller_first:
+        joined = _orient_sides(joined, id_col)
+    return joined
+
+
+def salted_self_join(
+    left: DataFrame,
+    right: DataFrame,
+    condition: Column,
+    id_col: str = "id",
+    group_col: str | None = "year",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``left`` (suffix ``1``) to ``right`` (suffix ``2``) on ``token`` and ``condition``.
+
+    Without ``hot`` this is a plain equi-join. With it, each hot token's left rows are
+    spread over its ``salts`` by a hash of the row key and its right rows are copied to
+    every salt, so one long posting list is joined by several tasks; every pair still
+    meets exactly once.
+    """
     if hot is not None:
         salts = F.coalesce(F.col("salts"), F.lit(1))
         keyed = [F.col(k) for k in _keys(id_col, group_col)]
@@ -203,7 +228,7 @@ def candidate_pairs(
             .drop("salts")
         )
         right = (
-            postings.join(F.broadcast(hot), "token", "left")
+            right.join(F.broadcast(hot), "token", "left")
             .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - F.lit(1))))
             .drop("salts")
         )
@@ -211,15 +236,8 @@ def candidate_pairs(
     on = F.col("token1") == F.col("token2")
     if hot is not None:
         on = on & (F.col("salt1") == F.col("salt2"))
-    cond = on & pair_conditions(
-        tau, id_col, group_col, cross_group, length_filter, position_filter, verify,
-        smaller_first,
-    )
-    joined = a.join(b, cond, "inner")
-    joined = joined.drop(*[c for c in joined.columns if c.startswith("salt")])
-    if smaller_first:
-        joined = _orient_sides(joined, id_col)
-    return joined
+    joined = a.join(b, on & condition, "inner")
+    return joined.drop(*[c for c in joined.columns if c.startswith("salt")])
 
 
 def _orient_sides(pairs: DataFrame, id_col: str) -> DataFrame:

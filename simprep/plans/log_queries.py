@@ -1,29 +1,326 @@
 """Queries over the purchase-line log, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds one Parquet dataset per table; the log is ``txn_lines``.
+``data_dir`` holds one Parquet dataset per table; the log is ``txn_lines``. Lines are
+valid when the invoice id is 1 to 18 digits and the date has a digit year field; a
+basket is the set of distinct non-empty item names of one (year, invoice). Unless
+stated otherwise the threshold is 0.5.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simprep.functions.setsim import required_overlap as overlap_bound
+from simprep.functions.setsim import prefix_length as prefix_bound
+from simprep.functions.setsim import tau_fraction
 from simprep.operators import baskets as B
 from simprep.operators import similarity as S
 from simprep.operators import transactions as T
-from simprep.plans.tables import transaction_log
+from simprep.operators.components import connected_components
+from simprep.operators.minhash import minhash_similarity_join as minhash_join
+from simprep.operators.ordering import global_row_number
+from simprep.plans.similarity_job import similarity_job as run_similarity_job
+from simprep.plans.tables import table_path, transaction_log
+from simprep.plans.upsert import apply_pair_changes, pair_changes
+from simprep.session import fresh_path
+from simprep.sources import text
 
 TAU = 0.5
 
 
+# ---- lines -------------------------------------------------------------------------
+
+
+def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line with its five fields as delivered (headers and repeats too)."""
+    return transaction_log(spark, data_dir)
+
+
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, year, name`` for each readable line, repeats kept."""
     return T.project_transactions(transaction_log(spark, data_dir), on_bad="drop")
 
 
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable lines with their reason, written to a quarantine table and read back."""
+    bad = T.quarantine_bad_lines(transaction_log(spark, data_dir, with_landing=True))
+    path = fresh_path(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def date_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct date text with the year read from it."""
+    return T.date_years(transaction_log(spark, data_dir))
+
+
+def late_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice year, valid lines and those landed after the year ended (UTC)."""
+    return T.late_line_counts(transaction_log(spark, data_dir, with_landing=True))
+
+
+def multi_year_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines span several years, so they form several baskets."""
+    return T.multi_year_ids(valid_lines(spark, data_dir))
+
+
+# ---- baskets and the item dictionary -------------------------------------------------
+
+
 def log_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, id, items, n`` per (year, invoice), empty baskets included."""
     return B.build_baskets(valid_lines(spark, data_dir))
 
 
+def item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.item_frequencies(log_baskets(spark, data_dir))
+
+
+def approx_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.approx_item_frequencies(valid_lines(spark, data_dir))
+
+
+def rank_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.rank_items(item_frequencies(spark, data_dir))
+
+
+def encoded_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, id, tokens, n``: non-empty baskets as ascending item ranks."""
+    return S.encode_for_join(log_baskets(spark, data_dir))
+
+
+def top_items_by_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 items in most baskets, with their share of non-empty baskets."""
+    baskets = log_baskets(spark, data_dir)
+    non_empty = baskets.where(F.col("n") >= 1).count()
+    return B.top_items(B.item_frequencies(baskets), non_empty, k=20)
+
+
+def basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.basket_size_quantiles(log_baskets(spark, data_dir))
+
+
+# ---- the join, step by step ------------------------------------------------------------
+
+
+def prefix_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, q = tau_fraction(TAU)
+    return encoded_baskets(spark, data_dir).select(
+        "year", "id", "n", prefix_bound(F.col("n"), p, q).alias("prefix_len")
+    )
+
+
+def prefix_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.prefix_postings(encoded_baskets(spark, data_dir), TAU).drop("tokens")
+
+
+def required_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two present basket sizes ``n1 <= n2``, the overlap they need at 0.5.
+
+    The distinct sizes are few (at most the largest basket), so they are gathered into
+    one sorted array and each size is paired with the sizes not below it.
+    """
+    p, q = tau_fraction(TAU)
+    sizes = encoded_baskets(spark, data_dir).select(F.col("n").alias("n1")).distinct()
+    all_sizes = sizes.agg(F.array_sort(F.collect_list("n1")).alias("sizes"))
+    pairs = sizes.crossJoin(F.broadcast(all_sizes)).select(
+        "n1", F.explode(F.filter("sizes", lambda x: x >= F.col("n1"))).alias("n2")
+    )
+    return pairs.select(
+        "n1", "n2", overlap_bound(F.col("n1"), F.col("n2"), p, q).alias("overlap")
+    )
+
+
+def _symmetric_candidates(
+    spark: SparkSession, data_dir: str, length_filter: bool = True, position_filter: bool = True
+) -> DataFrame:
+    postings = S.prefix_postings(encoded_baskets(spark, data_dir), TAU)
+    return S.candidate_pairs(
+        postings,
+        TAU,
+        hot=S.hot_tokens(postings),
+        length_filter=length_filter,
+        position_filter=position_filter,
+    )
+
+
+def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-year basket pairs sharing a prefix item that pass length and position tests."""
+    return _symmetric_candidates(spark, data_dir).select(
+        "year1", "id1", "n1", "year2", "id2", "n2"
+    )
+
+
+def cross_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _symmetric_candidates(spark, data_dir).select("year1", "id1", "year2", "id2")
+
+
+def length_filtered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candidate_pairs(spark, data_dir)
+
+
+def position_filtered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _symmetric_candidates(spark, data_dir, length_filter=False).select(
+        "year1", "id1", "n1", "year2", "id2", "n2"
+    )
+
+
+def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate pair with its overlap, union size and Jaccard score."""
+    return S.score_pairs(_symmetric_candidates(spark, data_dir)).select(
+        "year1", "id1", "year2", "id2", "overlap", "union_size", "sim"
+    )
+
+
+def threshold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _basket_pairs(spark, data_dir).select("year1", "id1", "year2", "id2", "sim")
+
+
+def _basket_pairs(spark: SparkSession, data_dir: str, tau: float = TAU) -> DataFrame:
+    return S.similar_basket_pairs(encoded_baskets(spark, data_dir), tau)
+
+
+def oriented_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.orient_pairs(_basket_pairs(spark, data_dir)).select(
+        "id1", "year1", "id2", "year2", "sim"
+    )
+
+
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-year invoice pairs at Jaccard >= 0.5, best score per id pair."""
     return S.similarity_join(log_baskets(spark, data_dir), TAU)
+
+
+def similarity_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice pairs at Jaccard >= 0.5 over all their lines, years ignored."""
+    baskets = B.build_baskets(valid_lines(spark, data_dir), group_col=None)
+    return S.similarity_join(baskets, TAU, group_col=None)
+
+
+# ---- output -----------------------------------------------------------------------------
+
+
+def sorted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined pairs with ``seq``, their position in numeric (id1, id2) order."""
+    return global_row_number(similarity_join(spark, data_dir), ["id1", "id2"], name="seq").select(
+        "seq", "id1", "id2", "sim"
+    )
+
+
+def formatted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.format_pairs(similarity_join(spark, data_dir))
+
+
+def written_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pair lines as text part files, then read them back in order."""
+    path = fresh_path(spark, "pairs-text")
+    text.write_pairs_text(similarity_join(spark, data_dir), path)
+    return text.read_text_lines(spark, path)
+
+
+def similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the landed log and return the written lines."""
+    out = fresh_path(spark, "similarity-job")
+    report = run_similarity_job(
+        spark,
+        table_path(data_dir, "txn_lines"),
+        out,
+        TAU,
+        fmt="parquet",
+        quarantine_path=fresh_path(spark, "similarity-job-quarantine"),
+    )
+    return text.read_text_lines(spark, report.output_path).select("value")
+
+
+# ---- analyses built on the join -----------------------------------------------------------
+
+
+def pair_counts_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts at 0.3, 0.5, 0.8 and 1.0 from one join at the lowest threshold.
+
+    An id pair qualifies at ``t`` exactly when its best score reaches ``t``, so one
+    join at 0.3 answers every higher threshold.
+    """
+    thresholds = [0.3, 0.5, 0.8, 1.0]
+    pairs = S.similarity_join(log_baskets(spark, data_dir), min(thresholds))
+    counts = pairs.agg(
+        *[F.count(F.when(F.col("sim") >= F.lit(t), 1)).alias(f"t{i}") for i, t in enumerate(thresholds)]
+    )
+    return counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(t).alias("tau"), F.col(f"t{i}").alias("n_pairs"))
+                    for i, t in enumerate(thresholds)
+                ]
+            )
+        ).alias("row")
+    ).select("row.tau", "row.n_pairs")
+
+
+def similar_pairs_with_shared_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each joined pair with the years of its best basket pair and the items they share.
+
+    Among equal best scores the smallest ``year1``, then ``year2``, is taken. The item
+    names come from joining the two chosen baskets back in, for result rows only.
+    """
+    baskets = log_baskets(spark, data_dir)
+    encoded = S.encode_for_join(baskets)
+    pairs = S.similar_basket_pairs(encoded, TAU)
+    best = pairs.groupBy("id1", "id2").agg(
+        F.min_by(
+            F.struct("sim", "year1", "year2"),
+            F.struct((-F.col("sim")).alias("k"), F.col("year1"), F.col("year2")),
+        ).alias("best")
+    ).select("id1", "id2", "best.year1", "best.year2", "best.sim")
+    left = baskets.select(F.col("year").alias("year1"), F.col("id").alias("id1"), F.col("items").alias("items1"))
+    right = baskets.select(F.col("year").alias("year2"), F.col("id").alias("id2"), F.col("items").alias("items2"))
+    joined = best.join(left, ["year1", "id1"]).join(right, ["year2", "id2"])
+    shared = F.array_sort(F.array_intersect("items1", "items2"))
+    return joined.select(
+        "id1", "id2", "year1", "year2", "sim",
+        F.size(shared).cast("int").alias("n_shared"), shared.alias("shared"),
+    )
+
+
+def similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of near-repeat invoices: components of the pair graph at 0.8."""
+    pairs = S.similarity_join(log_baskets(spark, data_dir), 0.8)
+    return connected_components(pairs, "id1", "id2")
+
+
+def minhash_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-year pairs found by MinHash banding; exact scores, approximate recall."""
+    return minhash_join(encoded_baskets(spark, data_dir), TAU)
+
+
+# The pair table is first built from lines landed before this instant.
+UPSERT_CUTOFF = dt.datetime(2012, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def similarity_pairs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes from the pair table of earlier lines to the one of all lines, applied.
+
+    The pair table of lines landed before the cutoff is stored; the join over all
+    lines is compared with it, the changes are written, and the stored table is
+    upserted with them (the result equals the join over all lines).
+    """
+    landed = transaction_log(spark, data_dir, with_landing=True)
+    early = landed.where(F.col("ingested_at") < F.lit(UPSERT_CUTOFF))
+
+    def join_of(log: DataFrame) -> DataFrame:
+        lines = T.project_transactions(log, on_bad="drop")
+        return S.similarity_join(B.build_baskets(lines), TAU)
+
+    table = fresh_path(spark, "pair-table")
+    join_of(early).write.mode("errorifexists").parquet(f"{table}/v1")
+    stored = spark.read.parquet(f"{table}/v1")
+    current = join_of(landed)
+    changes_path = f"{table}/changes-v2"
+    pair_changes(stored, current).write.mode("errorifexists").parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    apply_pair_changes(stored, changes).write.mode("errorifexists").parquet(f"{table}/v2")
+    return changes
