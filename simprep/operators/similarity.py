@@ -122,11 +122,13 @@ def pair_conditions(
     position_filter: bool = True,
     verify: bool = False,
     smaller_first: bool = False,
+    ordered: bool = True,
 ) -> Column:
     """The residual join condition between a left (``*1``) and right (``*2``) posting.
 
     * ids in order (each unordered pair once) and, with a group, different groups; with
-      ``smaller_first`` the left side is instead the smaller set, by (n, group, id);
+      ``smaller_first`` the left side is instead the smaller set, by (n, group, id), and
+      with ``ordered=False`` any two different ids (both orientations) are kept;
     * length filter: sizes close enough to reach the threshold;
     * positional filter: enough items left from the shared one on;
     * first shared prefix item only: no earlier token of one prefix is in the other;
@@ -142,7 +144,7 @@ def pair_conditions(
     c = F.col
     n1, n2 = c("n1"), c("n2")
     i1, i2 = c(f"{id_col}1"), c(f"{id_col}2")
-    if smaller_first:
+    if smaller_first or not ordered:
         cond = i1 != i2
     else:
         cond = i1 < i2
