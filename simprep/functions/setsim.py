@@ -114,3 +114,29 @@ def format_pair(id1: Column, id2: Column, sim: Column) -> Column:
     return F.concat(
         F.lit("("), id1.cast("string"), F.lit(","), id2.cast("string"), F.lit("):"), sim.cast("string")
     )
+
+
+def token_bitmap(tokens: Column, by_value: bool = False) -> Column:
+    """A 64-bit signature of a set: bit ``h(t) mod 64`` set for each token ``t``.
+
+    With ``by_value`` integer tokens use ``t mod 64`` (exact for up to 64 distinct
+    tokens); otherwise a hash of the token picks the bit.
+    """
+    one = F.lit(1).cast("bigint")
+
+    def bit(t: Column) -> Column:
+        slot = F.pmod(t, F.lit(64)) if by_value else F.pmod(F.xxhash64(t), F.lit(64))
+        return F.call_function("shiftleft", one, slot.cast("int"))
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda acc, t: acc.bitwiseOR(bit(t)))
+
+
+def bitmap_overlap_bound(sig1: Column, sig2: Column, n1: Column, n2: Column) -> Column:
+    """An upper bound on the overlap of two sets from their signatures.
+
+    Every bit set in one signature but not the other stands for at least one token of
+    that set missing from the other set.
+    """
+    only1 = F.bit_count(sig1.bitwiseAND(F.bitwise_not(sig2)))
+    only2 = F.bit_count(sig2.bitwiseAND(F.bitwise_not(sig1)))
+    return F.least(n1 - only1, n2 - only2)

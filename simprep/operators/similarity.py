@@ -22,9 +22,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from simprep.functions.setsim import (
+    bitmap_overlap_bound,
     check_tau,
+    token_bitmap,
     index_prefix_length,
     jaccard,
     min_overlap,
@@ -39,10 +42,10 @@ from simprep.operators.baskets import (
     item_frequencies,
     rank_items,
 )
-from simprep.session import has_at_most, stage_table
+from simprep.session import has_at_most, shuffle_partitions, stage_table
 
 # A token whose prefix postings reach this many rows is split over several tasks.
-HOT_POSTING_ROWS = 20_000
+HOT_POSTING_ROWS = 1_000
 # At most this many tokens are salted; the table of them is broadcast, so it stays small.
 MAX_HOT_TOKENS = 10_000
 # Upper bound on the number of salts (tasks) one hot token is split into.
@@ -71,6 +74,7 @@ def prefix_postings(
     p, q = tau_fraction(tau)
     keys = _keys(id_col, group_col)
     carried = ["tokens"] if keep_tokens else []
+    carried += [c for c in ("sig_a",) if keep_tokens and c in encoded.columns]
     length = (index_prefix_length if index_side else prefix_length)(F.col("n"), p, q)
     return encoded.select(
         *keys,
@@ -123,6 +127,7 @@ def pair_conditions(
     verify: bool = False,
     smaller_first: bool = False,
     ordered: bool = True,
+    bitmaps: bool = False,
 ) -> Column:
     """The residual join condition between a left (``*1``) and right (``*2``) posting.
 
@@ -132,7 +137,12 @@ def pair_conditions(
     * length filter: sizes close enough to reach the threshold;
     * positional filter: enough items left from the shared one on;
     * first shared prefix item only: no earlier token of one prefix is in the other;
-    * with ``verify``, the exact test ``sim >= tau`` on the full sets.
+    * with ``verify``, the exact test ``sim >= tau`` on the full sets, preceded with
+      ``bitmaps`` by the signature bound (column ``sig_a``; see ``with_bitmaps``),
+      which rejects most failing pairs without building a set.
+
+    The condition is kept short on purpose: a generated method past the JIT's size
+    limit runs interpreted, many times slower.
 
     The positional test can only get stricter at later shared items, so checking it at
     the first shared item loses nothing. Conjuncts are ordered cheapest first, so the
@@ -168,6 +178,9 @@ def pair_conditions(
     )
     cond = cond & ~earlier_shared
     if verify:
+        if bitmaps:
+            bound = bitmap_overlap_bound(c("sig_a1"), c("sig_a2"), n1, n2)
+            cond = cond & (bound >= required_overlap(n1, n2, p, q))
         cond = cond & (overlap_of(c("tokens1"), c("tokens2")) >= min_overlap(n1, n2, tau))
     return cond
 
@@ -183,6 +196,7 @@ def candidate_pairs(
     position_filter: bool = True,
     verify: bool = False,
     index_postings: DataFrame | None = None,
+    bitmaps: bool = False,
 ) -> DataFrame:
     """Basket pairs sharing a prefix token and passing the filters, once per pair.
 
@@ -198,7 +212,7 @@ def candidate_pairs(
     left = index_postings if smaller_first else postings
     cond = pair_conditions(
         tau, id_col, group_col, cross_group, length_filter, position_filter, verify,
-        smaller_first,
+        smaller_first, bitmaps=bitmaps,
     )
     joined = salted_self_join(left, postings, cond, id_col, group_col, hot)
     if smaller_first:
@@ -235,6 +249,16 @@ def salted_self_join(
             .drop("salts")
         )
     a, b = _side(left, "1"), _side(right, "2")
+    keys1, keys2 = ["token1"], ["token2"]
+    if hot is not None:
+        keys1.append("salt1")
+        keys2.append("salt2")
+    # The join's work grows with the square of a posting list, not with its input
+    # size, so its partition count is fixed here rather than left to adaptive
+    # coalescing, which would shrink a small input to a few tasks.
+    parts = shuffle_partitions(left.sparkSession)
+    a = a.repartition(parts, *keys1)
+    b = b.repartition(parts, *keys2)
     on = F.col("token1") == F.col("token2")
     if hot is not None:
         on = on & (F.col("salt1") == F.col("salt2"))
@@ -295,6 +319,15 @@ def dedup_pairs(pairs: DataFrame, id_col: str = "id") -> DataFrame:
     return pairs.groupBy(f"{id_col}1", f"{id_col}2").agg(F.max("sim").alias("sim"))
 
 
+def with_bitmaps(encoded: DataFrame, by_value: bool = True) -> DataFrame:
+    """Add ``sig_a``, the 64-bit token signature used by the verification bound.
+
+    With ``by_value`` (integer ranks) bit ``rank mod 64`` is set, which is exact for a
+    vocabulary of at most 64 items; otherwise a hashed bit per token.
+    """
+    return encoded.withColumn("sig_a", token_bitmap(F.col("tokens"), by_value))
+
+
 def similar_basket_pairs(
     encoded: DataFrame,
     tau: float,
@@ -304,11 +337,14 @@ def similar_basket_pairs(
 ) -> DataFrame:
     """Scored basket pairs at or above ``tau``, one row per basket pair."""
     tau = check_tau(tau)
+    if "sig_a" not in encoded.columns:
+        encoded = with_bitmaps(encoded, by_value=isinstance(encoded.schema["tokens"].dataType.elementType, (T.LongType, T.IntegerType)))
     postings = prefix_postings(encoded, tau, id_col, group_col)
     index = prefix_postings(encoded, tau, id_col, group_col, index_side=True)
     hot = hot_tokens(postings, hot_rows=hot_rows)
     candidates = candidate_pairs(
-        postings, tau, id_col, group_col, hot=hot, verify=True, index_postings=index
+        postings, tau, id_col, group_col, hot=hot, verify=True, index_postings=index,
+        bitmaps=True,
     )
     pairs = score_pairs(candidates)
     if tau > 1:
@@ -338,7 +374,7 @@ def encode_for_join(
     if stage:
         ranks = stage_table(ranks, "item-ranks")
     small = has_at_most(ranks, MAX_BROADCAST_ITEMS)
-    encoded = encode_baskets(baskets, ranks, id_col, group_col, broadcast_ranks=small)
+    encoded = with_bitmaps(encode_baskets(baskets, ranks, id_col, group_col, broadcast_ranks=small))
     if stage:
         encoded = stage_table(encoded, "encoded-baskets")
     return encoded
