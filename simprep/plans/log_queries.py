@@ -89,7 +89,7 @@ def rank_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``year, id, tokens, n``: non-empty baskets as ascending item ranks."""
-    return S.encode_for_join(log_baskets(spark, data_dir))
+    return S.encode_for_join(log_baskets(spark, data_dir)).select("year", "id", "tokens", "n")
 
 
 def top_items_by_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,9 @@ def prefix_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefix_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.prefix_postings(encoded_baskets(spark, data_dir), TAU).drop("tokens")
+    return S.prefix_postings(encoded_baskets(spark, data_dir), TAU).select(
+        "year", "id", "n", "pos", "token"
+    )
 
 
 def required_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
