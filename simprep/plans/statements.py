@@ -14,11 +14,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{([a-z_]+)\}")
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The statement in ``sql/<name>.sql`` with its includes expanded."""
     lines = (SQL_DIR / f"{name}.sql").read_text().splitlines()
     body = "\n".join(line for line in lines if not line.lstrip().startswith("--"))
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), body).strip()
+    return _INCLUDE.sub(lambda m: statement(m.group(1)), body).strip()
 
 
 def available() -> list[str]:

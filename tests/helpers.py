@@ -1,4 +1,4 @@
-"""Small reference implementations used to check the Spark jobs."""
+"""Small brute-force implementations used to check the Spark jobs."""
 
 from __future__ import annotations
 
