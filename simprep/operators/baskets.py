@@ -12,6 +12,9 @@ from simprep.operators.ordering import global_row_number
 # Largest item dictionary that is broadcast to the encoding join; beyond it the join
 # shuffles on the item instead.
 MAX_BROADCAST_ITEMS = 2_000_000
+# When the dictionary is larger, this many of its most frequent items are still
+# broadcast, so hot items never concentrate in one task of the shuffle join.
+MAX_HOT_ITEMS = 10_000
 
 
 def _usable_item(item: Column, dtype: T.DataType) -> Column:
@@ -114,11 +117,21 @@ def encode_baskets(
     """
     keys = [group_col, id_col] if group_col else [id_col]
     lookup = ranks.select("item", "rank")
-    if broadcast_ranks:
-        lookup = F.broadcast(lookup)
     exploded = baskets.select(*keys, F.explode("items").alias("item"))
+    if broadcast_ranks:
+        encoded = exploded.join(F.broadcast(lookup), "item")
+    else:
+        # A shuffle join on the item would send every basket holding a hot item to one
+        # task. The most frequent items (a bounded top-k) are joined by broadcast and
+        # only the rest by shuffle.
+        hot = F.broadcast(
+            ranks.orderBy(F.col("freq").desc(), F.col("item")).limit(MAX_HOT_ITEMS).select("item", "rank")
+        )
+        encoded = exploded.join(hot, "item").unionByName(
+            exploded.join(hot.select("item"), "item", "left_anti").join(lookup, "item")
+        )
     return (
-        exploded.join(lookup, "item")
+        encoded
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_list("rank")).alias("tokens"))
         .withColumn("n", F.size("tokens").cast("int"))

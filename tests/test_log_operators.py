@@ -114,3 +114,17 @@ def test_orders_export_format(spark):
         [("1", "7", 3, "5/1/1996  12:00:00 AM", 10.5), ("1", None, 1, "5/1/1996  12:00:00 AM", 2.0)],
         key=repr,
     )
+
+
+def test_encoding_without_broadcast_matches(spark, monkeypatch):
+    monkeypatch.setattr(B, "MAX_HOT_ITEMS", 2)
+    lines = spark.createDataFrame(
+        [(i, 2000 + i % 3, name) for i in range(40) for name in ("HOT", f"x{i % 6}", f"y{i % 11}")],
+        "id bigint, year int, name string",
+    )
+    baskets = B.build_baskets(lines)
+    ranks = B.rank_items(B.item_frequencies(baskets))
+    ranks = ranks.select("item", "freq", "rank")
+    a = {(r.year, r.id, tuple(r.tokens), r.n) for r in B.encode_baskets(baskets, ranks, broadcast_ranks=True).collect()}
+    b = {(r.year, r.id, tuple(r.tokens), r.n) for r in B.encode_baskets(baskets, ranks, broadcast_ranks=False).collect()}
+    assert a == b and len(a) == 40
