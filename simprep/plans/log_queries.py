@@ -232,6 +232,7 @@ def similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
         out,
         TAU,
         fmt="parquet",
+        on_bad="drop",
         quarantine_path=fresh_path(spark, "similarity-job-quarantine"),
     )
     return text.read_text_lines(spark, report.output_path).select("value")

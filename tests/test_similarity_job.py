@@ -67,14 +67,14 @@ BAD_LINES = (
 )
 
 
-def test_bad_lines_fail_in_error_mode(spark, scratch):
+def test_bad_lines_fail_by_default(spark, scratch):
     with pytest.raises(ValueError):
-        run(spark, scratch, SAMPLE_CSV + BAD_LINES, on_bad="error")
+        run(spark, scratch, SAMPLE_CSV + BAD_LINES)
 
 
 def test_bad_lines_dropped_and_counted(spark, scratch):
     quarantine = os.path.join(scratch, "quarantine")
-    lines, report = run(spark, scratch, SAMPLE_CSV + BAD_LINES, quarantine_path=quarantine)
+    lines, report = run(spark, scratch, SAMPLE_CSV + BAD_LINES, on_bad="drop", quarantine_path=quarantine)
     assert lines == ["(1,3):0.75", "(2,3):0.75"]
     assert report.bad_lines == 4
     reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
