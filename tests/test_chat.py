@@ -160,3 +160,37 @@ def test_sentencepiece_matches_library(spark):
     assert got[3] == [1] + processor.encode("a") + [32000] + processor.encode("b") + [2] + processor.encode("c")
     decoded = [r.d for r in df.select(tok.decode(tok.ids(F.col("t"))).alias("d")).collect()]
     assert decoded[0] == texts[0] and decoded[1] == texts[1]
+
+
+def test_arrow_shards_read_with_declared_schema(spark, scratch):
+    import os
+
+    import pyarrow as pa
+
+    from simprep.sources.examples import scan_example_splits
+
+    # made-up example rows for the test, including nulls and an extra column
+    rows = {
+        "example_id": [1, 2, 3],
+        "messages": [
+            [{"role": "user", "content": [{"type": "text", "text": "Hi"}]}],
+            None,
+            [],
+        ],
+        "images": [[{"bytes": b"\x89PNG", "path": "a.png"}], [], None],
+        "extra": ["x", "y", "z"],
+    }
+    table = pa.table(rows)
+    folder = os.path.join(scratch, "train")
+    os.makedirs(folder)
+    for k, piece in enumerate([table.slice(0, 2), table.slice(2)]):
+        with pa.OSFile(os.path.join(folder, f"data-{k:05d}-of-00002.arrow"), "wb") as sink:
+            with pa.ipc.new_stream(sink, piece.schema) as writer:
+                writer.write_table(piece)
+    df = scan_example_splits(spark, {"train": folder}, fmt="arrow")
+    assert df.columns == ["split", "example_id", "messages", "images"]
+    got = {r.example_id: r for r in df.collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1].messages[0].content[0].text == "Hi"
+    assert got[2].messages is None and got[3].messages == []
+    assert bytes(got[1].images[0].bytes) == b"\x89PNG" and got[3].images is None
