@@ -128,3 +128,11 @@ def test_encoding_without_broadcast_matches(spark, monkeypatch):
     a = {(r.year, r.id, tuple(r.tokens), r.n) for r in B.encode_baskets(baskets, ranks, broadcast_ranks=True).collect()}
     b = {(r.year, r.id, tuple(r.tokens), r.n) for r in B.encode_baskets(baskets, ranks, broadcast_ranks=False).collect()}
     assert a == b and len(a) == 40
+
+
+def test_project_error_mode_names_the_line(spark):
+    import pytest
+
+    log = landed(spark, [("1", "A", 1, "1/1/2010 1:00", 1.0), ("C9", "A", 1, "1/1/2010 1:00", 1.0)])
+    with pytest.raises(Exception, match="C9"):
+        T.project_transactions(log, on_bad="error").collect()
