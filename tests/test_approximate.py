@@ -50,3 +50,30 @@ def test_rendered_length_quantiles(spark, data_root):
         assert r.n == len(values) and r.max_len == max(values)
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert rank_ok(values, q, got)
+
+
+def test_seeded_shards_follow_the_sampler_laws(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    first = sorted(tuple(r) for r in C.shard_examples(spark, folder).collect())
+    again = sorted(tuple(r) for r in C.shard_examples(spark, folder).collect())
+    assert first == again
+    renderable = {}
+    for r in C.render_chat(spark, folder).where(F.col("text").isNotNull()).collect():
+        renderable.setdefault(r.split, set()).add(r.example_id)
+    for split, ids in renderable.items():
+        rows = [r for r in first if r[0] == split]
+        n, w = len(ids), 4
+        m = -(-n // w) * w
+        assert len(rows) == m
+        assert {r[3] for r in rows} == ids
+        per_shard = {}
+        for r in rows:
+            per_shard[r[1]] = per_shard.get(r[1], 0) + 1
+        assert set(per_shard.values()) == {m // w}
+        counts = {}
+        for r in rows:
+            counts[r[3]] = counts.get(r[3], 0) + 1
+        assert sum(c == 2 for c in counts.values()) == m - n
+        # the repeated examples are the first m - n of the order (slots 0 .. m-n-1)
+        order = {r[1] + w * r[2]: r[3] for r in rows}
+        assert {order[s] for s in range(m - n)} == {i for i, c in counts.items() if c == 2}
