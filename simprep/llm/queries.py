@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simprep.llm.merge_counting import count_tokens
 from simprep.llm.quantised_search import quantised_search
 from simprep.llm.threshold_search import threshold_search
 from simprep.plans.tables import read_table
 
 
+def piece_model() -> str:
+    """The 32,000-piece BPE model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def highest_integer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best integer inner products of every 50th vector, against all vectors."""
     return threshold_search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
@@ -18,3 +26,8 @@ def highest_integer_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every 20th vector, against all vectors."""
     return quantised_search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and which documents exceed 4,096."""
+    return count_tokens(read_table(spark, data_dir, "documents"), piece_model(), max_tokens=4_096)
