@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from simprep.llm.merge_counting import count_tokens
 from simprep.llm.quantised_search import quantised_search
+from simprep.llm.simhash_dedup import simhash_components
 from simprep.llm.threshold_search import threshold_search
 from simprep.plans.tables import read_table
 
@@ -31,3 +32,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and which documents exceed 4,096."""
     return count_tokens(read_table(spark, data_dir, "documents"), piece_model(), max_tokens=4_096)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash over 3-word shingles, documents linked at 2 or fewer differing bits."""
+    return simhash_components(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
