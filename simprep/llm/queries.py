@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from simprep.llm.merge_counting import count_tokens
 from simprep.llm.quantised_search import quantised_search
+from simprep.llm.secret_scan import scan_secrets
 from simprep.llm.simhash_dedup import simhash_components
 from simprep.llm.threshold_search import threshold_search
 from simprep.plans.tables import read_table
@@ -37,3 +38,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash over 3-word shingles, documents linked at 2 or fewer differing bits."""
     return simhash_components(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: fixed patterns, and tokens that pass as random."""
+    return scan_secrets(read_table(spark, data_dir, "documents"), false_discoveries=0.05)
