@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simprep.llm.balanced_sharding import shard_documents
 from simprep.llm.merge_counting import count_tokens
 from simprep.llm.quantised_search import quantised_search
 from simprep.llm.secret_scan import scan_secrets
@@ -43,3 +44,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: fixed patterns, and tokens that pass as random."""
     return scan_secrets(read_table(spark, data_dir, "documents"), false_discoveries=0.05)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of 8 shards of equal size, equal texts together."""
+    return shard_documents(read_table(spark, data_dir, "documents"), shards=8)
