@@ -12,6 +12,7 @@ from simprep.llm.merge_counting import count_tokens
 from simprep.llm.quantised_search import quantised_search
 from simprep.llm.secret_scan import scan_secrets
 from simprep.llm.simhash_dedup import simhash_components
+from simprep.llm.source_mixing import mix_sources
 from simprep.llm.threshold_search import threshold_search
 from simprep.plans.tables import read_table
 
@@ -49,3 +50,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in one of 8 shards of equal size, equal texts together."""
     return shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibrated draw of documents over sources, languages and topics."""
+    return mix_sources(read_table(spark, data_dir, "documents"), temper=0.8, share=0.8)
