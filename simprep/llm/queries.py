@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from simprep.llm.balanced_sharding import shard_documents
 from simprep.llm.merge_counting import count_tokens
+from simprep.llm.piece_encoding import encode_pieces
 from simprep.llm.quantised_search import quantised_search
 from simprep.llm.secret_scan import scan_secrets
 from simprep.llm.simhash_dedup import simhash_components
@@ -55,3 +56,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated draw of documents over sources, languages and topics."""
     return mix_sources(read_table(spark, data_dir, "documents"), temper=0.8, share=0.8)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
