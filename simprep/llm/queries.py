@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simprep.llm.balanced_sharding import shard_documents
+from simprep.llm.language_id import identify_languages
 from simprep.llm.merge_counting import count_tokens
 from simprep.llm.piece_encoding import encode_pieces
 from simprep.llm.quantised_search import quantised_search
@@ -23,6 +24,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Documents of one fold: the CRC-32 of their id, written as text, leaves ``fold``."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
+
+
 def highest_integer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best integer inner products of every 50th vector, against all vectors."""
     return threshold_search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
@@ -61,3 +67,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document."""
     return encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    return identify_languages(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 4))
