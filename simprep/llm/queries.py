@@ -16,6 +16,7 @@ from simprep.llm.secret_scan import scan_secrets
 from simprep.llm.simhash_dedup import simhash_components
 from simprep.llm.source_mixing import mix_sources
 from simprep.llm.threshold_search import threshold_search
+from simprep.llm.toxicity import score_toxicity, train_toxicity_model
 from simprep.plans.tables import read_table
 
 
@@ -72,3 +73,11 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three of four folds."""
     return identify_languages(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 4))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of four of five folds."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels")
+    model = train_toxicity_model(documents, labels.where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

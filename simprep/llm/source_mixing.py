@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simprep.session import stage_table
+
 #: A text belongs to the first topic with a listed phrase in it, else to ``OTHER_TOPIC``.
 TOPIC_PHRASES: Mapping[str, Sequence[str]] = {
     "legal": ("Licensed under", "Copyright", "All rights reserved"),
@@ -107,9 +109,14 @@ def _drawn(
     rows = _described(documents, id_col, text_col, source_col, language_col)
     cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).checkpoint()
     budget = share * float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    fitted = rake(cells, {m: tempered_targets(cells, m, temper, budget) for m in margins}).select(
-        *margins,
-        F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("probability"),
+    fitted = rake(cells, {m: tempered_targets(cells, m, temper, budget) for m in margins})
+    # Stored, the cells have a known size, by which Spark chooses the join with the documents.
+    fitted = stage_table(
+        fitted.select(
+            *margins,
+            F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("probability"),
+        ),
+        "mixture",
     )
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
     return rows.join(fitted, margins).select(
