@@ -40,20 +40,38 @@ def _one_of(values: list[float], shard: str = "shard") -> Column:
     return F.get(F.array(*[F.lit(float(v)) for v in values]), F.col(shard))
 
 
+def _granted(asked: dict[tuple[int, int], int], room: list[float]) -> list[float]:
+    """The part of its requests that each shard can grant.
+
+    ``asked`` has the bytes that want to go from one shard to another. What leaves a shard
+    makes room in it, and what leaves depends on the other shards, so the parts start at all
+    and are lowered until they fit together.
+    """
+    parts = [1.0] * len(room)
+    for _ in range(200):
+        for to in range(len(room)):
+            wanted = sum(b for (_, t), b in asked.items() if t == to)
+            leaving = sum(b * parts[t] for (s, t), b in asked.items() if s == to)
+            if wanted:
+                parts[to] = min(parts[to], (room[to] + leaving) / wanted)
+    return parts
+
+
 def propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
-    """Move cells of ``linked`` (``group, whole, cell, bytes, shard``) towards their group.
+    """Move cells of ``linked`` (``group, part, cell, bytes, shard``) towards their group.
 
     In a round every group names the open shard that holds most of it, and its cells in
     shards that hold less of it ask to move there. A shard lets in what its quota has room
-    for: small groups as a whole, large ones (by their size ``whole``) cell by cell. Rounds
-    end when no cell can gain.
+    for once others have left; cells of one ``part`` are let in together. A shard that has to turn most of them away closes for a round, so a group that
+    is too large for it gathers in another one next. Rounds end when no cell can gain.
     """
+    closed: set[int] = set()
     for turn in range(rounds):
         room = [max(0.0, quota - load) for load in _loads(linked, shards)]
         held = linked.groupBy("group", "shard").agg(F.sum("bytes").alias("held"))
-        is_open = _one_of(room) > quota / 1_000
+        is_open = ~F.col("shard").isin(*closed) if closed else F.lit(True)
         best = held.where(is_open).groupBy("group").agg(
-            F.max(F.struct("held", F.xxhash64("group", "shard").alias("tie"), "shard")).alias("best")
+            F.max(F.struct("held", F.xxhash64("group", "shard", F.lit(turn)).alias("tie"), "shard")).alias("best")
         )
         asking = (
             linked.join(held, ["group", "shard"])
@@ -61,22 +79,21 @@ def propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> Data
             .withColumn(
                 "target",
                 F.when(
-                    F.struct("held", F.xxhash64("group", "shard").alias("tie"), "shard") < F.col("best"),
+                    F.struct("held", F.xxhash64("group", "shard", F.lit(turn)).alias("tie"), "shard") < F.col("best"),
                     F.col("best.shard"),
                 ),
             )
-            .select("group", "whole", "cell", "bytes", "shard", "target")
+            .select("group", "part", "cell", "bytes", "shard", "target")
             .checkpoint()
         )
-        asked = {
-            r["target"]: r["asked"]
-            for r in asking.where("target is not null").groupBy("target").agg(F.sum("bytes").alias("asked")).collect()
-        }
+        flows = asking.where("target is not null").groupBy("shard", "target").agg(F.sum("bytes").alias("bytes"))
+        asked = {(r["shard"], r["target"]): r["bytes"] for r in flows.collect()}
         if not asked:
             return asking.drop("target")
-        let_in = _one_of([min(1.0, room[s] / asked[s]) if asked.get(s) else 0.0 for s in range(shards)], "target")
-        together = F.when(F.col("whole") <= quota / CELLS, 0).otherwise(F.col("cell"))
-        moves = F.col("target").isNotNull() & (_unit("group", together, F.lit(turn)) < let_in)
+        granted = _granted(asked, room)
+        closed = {s for s, part in enumerate(granted) if part < 0.5}
+        let_in = _one_of(granted, "target")
+        moves = F.col("target").isNotNull() & (_unit("group", "part", F.lit(turn)) < let_in)
         linked = asking.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target")
     return linked
 
@@ -109,7 +126,7 @@ def even_out(cells: DataFrame, shards: int) -> DataFrame:
                     gaps.pop(0)
         # After the first pass a slice of each shard is enough, cut all the finer.
         share = [1.0 if turn == 0 else min(1.0, 16 * s / max(1.0, load)) for s, load in zip(surplus, loads, strict=True)]
-        place = _unit("group", "cell", F.lit(shards + turn)) / _one_of([max(s, 1e-9) for s in share])
+        place = _unit("group", "part", F.lit(shards + turn)) / _one_of([max(s, 1e-9) for s in share])
         level = (F.col("linked") * LEVELS + F.floor(place * LEVELS)).cast("long")
         too_few = _one_of([float(f < s) for f, s in zip(free, surplus, strict=True)]) > 0
         movable = (place < 1) & (F.col("bytes") <= _one_of(surplus)) & ((F.col("linked") == 0) | too_few)
@@ -165,8 +182,10 @@ def shard_documents(
     groups = cells.groupBy("group").agg(
         (F.sum("members") > 1).cast("int").alias("linked"), F.sum("bytes").alias("whole")
     )
-    cells = cells.join(groups, "group").drop("members").checkpoint()
-    total = cells.agg(F.sum("bytes")).first()[0] or 0
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    # Small groups move as a whole, large ones cell by cell.
+    part = F.when(F.col("whole") <= total / shards / CELLS, 0).otherwise(F.col("cell"))
+    cells = cells.join(groups, "group").withColumn("part", part).drop("members", "whole").checkpoint()
     linked = propagate(cells.where("linked = 1").drop("linked"), shards, total / shards, rounds)
     placed = even_out(
         cells.where("linked = 0").unionByName(linked.withColumn("linked", F.lit(1))), shards
