@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # An invoice number is 1 to 18 ASCII digits; anything else (a "C" cancellation prefix,
 # a header word, null) is not a readable id. Eighteen digits always fit in a bigint.
-RECORD_ID_PATTERN = "^[0-9]{1,18}$"
-YEAR_PATTERN = "^[0-9]+$"
+RECORD_ID_PATTERN = r"^[0-9]{1,18}\z"
+YEAR_PATTERN = r"^[0-9]+\z"
 
 
 def record_id(text: Column) -> Column:

@@ -9,13 +9,6 @@ from pyspark.sql import types as T
 from simprep.functions.parsing import present_item
 from simprep.operators.ordering import global_row_number
 
-# Largest item dictionary that is broadcast to the encoding join; beyond it the join
-# shuffles on the item instead.
-MAX_BROADCAST_ITEMS = 2_000_000
-# When the dictionary is larger, this many of its most frequent items are still
-# broadcast, so hot items never concentrate in one task of the shuffle join.
-MAX_HOT_ITEMS = 10_000
-
 
 def _usable_item(item: Column, dtype: T.DataType) -> Column:
     return present_item(item) if isinstance(dtype, T.StringType) else item
@@ -106,30 +99,15 @@ def encode_baskets(
     ranks: DataFrame,
     id_col: str = "id",
     group_col: str | None = "year",
-    broadcast_ranks: bool = True,
 ) -> DataFrame:
     """Replace each basket's items by their ranks, ascending (rarest first).
 
-    Baskets with no items give no row. With ``broadcast_ranks`` the dictionary is
-    broadcast, which keeps the baskets' hash partitioning on (group, id): the regrouping
-    after the lookup then needs no second shuffle, and a hot item cannot skew the join.
-    The caller proves the dictionary's size before asking for it.
+    Baskets with no items give no row. Spark broadcasts a small dictionary; a larger one is
+    joined by shuffle, where adaptive execution splits the partition of a hot item.
     """
     keys = [group_col, id_col] if group_col else [id_col]
-    lookup = ranks.select("item", "rank")
     exploded = baskets.select(*keys, F.explode("items").alias("item"))
-    if broadcast_ranks:
-        encoded = exploded.join(F.broadcast(lookup), "item")
-    else:
-        # A shuffle join on the item would send every basket holding a hot item to one
-        # task. The most frequent items (a bounded top-k) are joined by broadcast and
-        # only the rest by shuffle.
-        hot = F.broadcast(
-            ranks.orderBy(F.col("freq").desc(), F.col("item")).limit(MAX_HOT_ITEMS).select("item", "rank")
-        )
-        encoded = exploded.join(hot, "item").unionByName(
-            exploded.join(hot.select("item"), "item", "left_anti").join(lookup, "item")
-        )
+    encoded = exploded.join(ranks.select("item", "rank"), "item")
     return (
         encoded
         .groupBy(*keys)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simprep.session import shuffle_partitions
+from simprep.session import shuffle_partitions, stage_table
 
 
 def global_row_number(
@@ -22,8 +22,10 @@ def global_row_number(
     ``Window.orderBy`` with no partition would pull every row into one task. Instead the
     table is range-partitioned on the sort key, so each slice holds a contiguous run of
     it; rows are numbered inside their slice, and each slice adds the row count of all
-    earlier slices of its group. The offsets table has one row per (slice, group), so its
-    size is bounded by ``num_slices`` times the number of groups and it is broadcast.
+    earlier slices of its group. The slices are stored once: their boundaries come from a
+    sample, and rows and offsets must see the same ones. The offsets table has one row per
+    (slice, group), so its size is bounded by ``num_slices`` times the number of groups and
+    it is broadcast.
 
     ``group_by`` is meant for a handful of large groups (such as data splits). The sort
     key must be unique within a group for the numbering to be reproducible.
@@ -31,7 +33,9 @@ def global_row_number(
     slices = num_slices or shuffle_partitions(df.sparkSession)
     group_cols = list(group_by)
     keys = [*[F.col(g) for g in group_cols], *[F.col(c) if isinstance(c, str) else c for c in order_by]]
-    ranged = df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id())
+    ranged = stage_table(
+        df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id()), "slices"
+    )
     in_slice = Window.partitionBy("_slice", *group_cols).orderBy(*keys)
     numbered = ranged.withColumn("_local", F.row_number().over(in_slice))
     sizes = numbered.groupBy("_slice", *group_cols).agg(F.max("_local").alias("_size"))

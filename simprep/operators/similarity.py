@@ -13,6 +13,9 @@ Plan of ``similarity_join``:
 5. Score candidates on their full sets, keep ``sim >= tau`` and keep the best score per
    id pair (an id can have baskets in several groups).
 
+Equal baskets are joined once: steps 3 to 5 run on the distinct sets, and the pairs of sets
+are then given their baskets, with the conditions on ids and groups.
+
 Items shared by a great many prefixes would put one long posting list into one task;
 those tokens are salted: the left side is split over several salts and the right side
 is copied to each, so the list's pairs spread over several tasks (``hot_tokens``).
@@ -36,20 +39,11 @@ from simprep.functions.setsim import (
     sizes_compatible,
     tau_fraction,
 )
-from simprep.operators.baskets import (
-    MAX_BROADCAST_ITEMS,
-    encode_baskets,
-    item_frequencies,
-    rank_items,
-)
-from simprep.session import has_at_most, shuffle_partitions, stage_table
+from simprep.operators.baskets import encode_baskets, item_frequencies, rank_items
+from simprep.session import shuffle_partitions, stage_table
 
-# A token whose prefix postings reach this many rows is split over several tasks.
-HOT_POSTING_ROWS = 1_000
-# At most this many tokens are salted; the table of them is broadcast, so it stays small.
-MAX_HOT_TOKENS = 10_000
-# Upper bound on the number of salts (tasks) one hot token is split into.
-MAX_SALTS = 64
+# A token is hot once it has more than a task's share of all postings over this number.
+HOT_SHARES = 16
 
 
 def _keys(id_col: str, group_col: str | None) -> list[str]:
@@ -84,28 +78,18 @@ def prefix_postings(
     )
 
 
-def hot_tokens(
-    postings: DataFrame,
-    hot_rows: int = HOT_POSTING_ROWS,
-    max_hot: int = MAX_HOT_TOKENS,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
-    """``token, salts`` for tokens with at least ``hot_rows`` postings.
+def hot_tokens(postings: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """``token, salts`` for tokens with more than ``hot_rows`` postings.
 
-    At most ``max_hot`` tokens (the largest) are returned, so the table can be
-    broadcast; tokens past that bound are joined unsalted, which changes speed only.
+    By default the bound is a fixed part of all postings per task, so a hot token is split
+    into as many salts as its posting list needs at any size, and there are never more than
+    ``HOT_SHARES`` hot tokens per task: the table can be broadcast.
     """
+    if hot_rows is None:
+        hot_rows = max(1, postings.count() // (HOT_SHARES * shuffle_partitions(postings.sparkSession)))
     counts = postings.groupBy("token").agg(F.count(F.lit(1)).alias("postings"))
-    return (
-        counts.where(F.col("postings") >= hot_rows)
-        .orderBy(F.col("postings").desc(), F.col("token"))
-        .limit(max_hot)
-        .select(
-            "token",
-            F.least(F.lit(max_salts), F.ceil(F.col("postings") / F.lit(hot_rows)))
-            .cast("int")
-            .alias("salts"),
-        )
+    return counts.where(F.col("postings") > hot_rows).select(
+        "token", F.ceil(F.col("postings") / F.lit(hot_rows)).cast("int").alias("salts")
     )
 
 
@@ -333,7 +317,7 @@ def similar_basket_pairs(
     tau: float,
     id_col: str = "id",
     group_col: str | None = "year",
-    hot_rows: int = HOT_POSTING_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Scored basket pairs at or above ``tau``, one row per basket pair."""
     tau = check_tau(tau)
@@ -363,7 +347,7 @@ def encode_for_join(
     The baskets feed the frequencies, the range sampling of the ranking and the
     encoding, so they are written once instead of recomputed three times. Staging also
     fixes the rank order once for both sides of the self-join and cuts the lineage
-    before the join. The dictionary's row count is checked before it is broadcast.
+    before the join.
     """
     if stage:
         baskets = stage_table(baskets, "baskets")
@@ -373,8 +357,7 @@ def encode_for_join(
     ranks = rank_items(frequencies)
     if stage:
         ranks = stage_table(ranks, "item-ranks")
-    small = has_at_most(ranks, MAX_BROADCAST_ITEMS)
-    encoded = with_bitmaps(encode_baskets(baskets, ranks, id_col, group_col, broadcast_ranks=small))
+    encoded = with_bitmaps(encode_baskets(baskets, ranks, id_col, group_col))
     if stage:
         encoded = stage_table(encoded, "encoded-baskets")
     return encoded
@@ -386,7 +369,7 @@ def similarity_join(
     id_col: str = "id",
     group_col: str | None = "year",
     stage: bool = True,
-    hot_rows: int = HOT_POSTING_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Every id pair ``id1 < id2`` with baskets in different groups at Jaccard >= tau.
 
@@ -396,5 +379,26 @@ def similarity_join(
     """
     tau = check_tau(tau)
     encoded = encode_for_join(baskets, id_col, group_col, stage)
-    pairs = similar_basket_pairs(encoded, tau, id_col, group_col, hot_rows)
-    return dedup_pairs(pairs, id_col)
+    sets = stage_table(
+        encoded.groupBy("tokens", "n", "sig_a")
+        .agg(F.count(F.lit(1)).alias("members"))
+        .withColumn("set", F.monotonically_increasing_id()),
+        "distinct-sets",
+    )
+    pairs = similar_basket_pairs(sets, tau, "set", None, hot_rows).select("set1", "set2", "sim")
+    same = sets.where((F.col("members") > 1) & F.lit(tau <= 1)).select(
+        F.col("set").alias("set1"), F.col("set").alias("set2"), F.lit(1.0).alias("sim")
+    )
+    members = encoded.join(sets.select("tokens", "set"), "tokens").select("set", *_keys(id_col, group_col))
+    i1, i2 = F.col(f"{id_col}1"), F.col(f"{id_col}2")
+    different = (i1 < i2) | ((i1 > i2) & (F.col("set1") != F.col("set2")))
+    if group_col:
+        different = different & (F.col(f"{group_col}1") != F.col(f"{group_col}2"))
+    found = (
+        pairs.union(same)
+        .join(_side(members, "1"), "set1")
+        .join(_side(members, "2"), "set2")
+        .where(different)
+        .select(F.least(i1, i2).alias(f"{id_col}1"), F.greatest(i1, i2).alias(f"{id_col}2"), "sim")
+    )
+    return dedup_pairs(found, id_col)

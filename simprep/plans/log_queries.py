@@ -235,7 +235,7 @@ def similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
         on_bad="drop",
         quarantine_path=fresh_path(spark, "similarity-job-quarantine"),
     )
-    return text.read_text_lines(spark, report.output_path).select("value")
+    return text.read_text_lines(spark, report.output_path).orderBy("seq").select("value")
 
 
 # ---- analyses built on the join -----------------------------------------------------------

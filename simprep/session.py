@@ -1,11 +1,10 @@
-"""Session-level helpers: the shared scratch folder, size checks and staging tables."""
+"""Session-level helpers: the shared scratch folder and staging tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,35 +44,5 @@ def stage_table(df: DataFrame, label: str, partition_by: list[str] | None = None
     return spark.read.parquet(path)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so it stays cheap on a large table. Used to
-    prove a bound before broadcasting.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the DataFrame is returned unchanged and Spark plans a shuffle join.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrived in fewer partitions than the cluster has cores.
-
-    A large input arrives in many splits and is returned untouched (no shuffle). A
-    single small file arrives as one split, and the parsing that precedes the first
-    shuffle would otherwise run in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -116,23 +117,40 @@ def test_orders_export_format(spark):
     )
 
 
-def test_encoding_without_broadcast_matches(spark, monkeypatch):
-    monkeypatch.setattr(B, "MAX_HOT_ITEMS", 2)
+def test_encoding_by_broadcast_and_by_shuffle(spark):
     lines = spark.createDataFrame(
         [(i, 2000 + i % 3, name) for i in range(40) for name in ("HOT", f"x{i % 6}", f"y{i % 11}")],
         "id bigint, year int, name string",
     )
     baskets = B.build_baskets(lines)
     ranks = B.rank_items(B.item_frequencies(baskets))
-    ranks = ranks.select("item", "freq", "rank")
-    a = {(r.year, r.id, tuple(r.tokens), r.n) for r in B.encode_baskets(baskets, ranks, broadcast_ranks=True).collect()}
-    b = {(r.year, r.id, tuple(r.tokens), r.n) for r in B.encode_baskets(baskets, ranks, broadcast_ranks=False).collect()}
-    assert a == b and len(a) == 40
+    rank = {r.item: r["rank"] for r in ranks.collect()}
+    expected = {
+        (r.year, r.id, tuple(sorted(rank[i] for i in r["items"])), r.n) for r in baskets.collect()
+    }
+    for hint in ("broadcast", "merge"):
+        encoded = B.encode_baskets(baskets, ranks.hint(hint)).collect()
+        assert {(r.year, r.id, tuple(r.tokens), r.n) for r in encoded} == expected and len(expected) == 40
 
 
-def test_project_error_mode_names_the_line(spark):
-    import pytest
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_row_numbers_of_a_large_table_with_other_columns(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(1_000_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 9).alias("other"))
+        rows = global_row_number(df, ["k"], name="n").agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(rows) == (1_000_000, 1, 1_000_000)
+
 
+def test_ids_and_years_hold_only_digits(spark):
+    row = spark.createDataFrame([("123\n", "1/2/2010\n"), ("123", "1/2/2010")], "a string, b string")
+    got = row.select(record_id(F.col("a")), parse_year(F.col("b"))).collect()
+    assert [tuple(r) for r in got] == [(None, None), (123, 2010)]
+
+
+def test_project_error_mode_names_the_line(spark):
     log = landed(spark, [("1", "A", 1, "1/1/2010 1:00", 1.0), ("C9", "A", 1, "1/1/2010 1:00", 1.0)])
     with pytest.raises(Exception, match="C9"):
         T.project_transactions(log, on_bad="error").collect()

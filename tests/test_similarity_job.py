@@ -134,3 +134,15 @@ def test_invalid_tau(spark, scratch, tau):
 def test_tau_above_one_writes_no_lines(spark, scratch):
     lines, _ = run(spark, scratch, SAMPLE_CSV, tau=1.5)
     assert lines == []
+
+
+def test_command_writes_the_lines_and_reports_bad_arguments(spark, scratch):
+    import submit_similarity_join as command
+
+    write_csv(f"{scratch}/in", SAMPLE_CSV)
+    target = f"{scratch}/out"
+    assert command.main([f"{scratch}/in", target, "0.5"]) == 0
+    assert lines_of(target) == ["(1,3):0.75", "(2,3):0.75"]
+    assert command.main([f"{scratch}/in", target, "0.5"]) == 2  # the folder exists
+    assert command.main([f"{scratch}/in", f"{scratch}/other", "0"]) == 2
+    assert command.main([f"{scratch}/in"]) == 2
