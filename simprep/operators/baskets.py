@@ -116,6 +116,39 @@ def encode_baskets(
     )
 
 
+def item_pair_lift(baskets: DataFrame) -> DataFrame:
+    """``item1, item2, freq1, freq2, n_both, lift`` of items bought together beyond chance.
+
+    ``lift`` is the number of baskets with both items over the number that their
+    frequencies predict; only pairs above 1 are kept, tested in whole numbers. Each basket
+    lists its own pairs, which are counted before they are shuffled.
+    """
+    filled = baskets.where(F.col("n") >= 1)
+    total = filled.count()
+    frequencies = item_frequencies(filled)
+    both = (
+        filled.select("items", F.posexplode("items").alias("pos", "item1"))
+        .select("item1", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item2"))
+        .groupBy("item1", "item2")
+        .agg(F.count(F.lit(1)).alias("n_both"))
+    )
+    whole = "decimal(38,0)"
+    found, expected = F.col("n_both").cast(whole) * F.lit(total), F.col("freq1").cast(whole) * F.col("freq2")
+    return (
+        both.join(frequencies.select(F.col("item").alias("item1"), F.col("freq").alias("freq1")), "item1")
+        .join(frequencies.select(F.col("item").alias("item2"), F.col("freq").alias("freq2")), "item2")
+        .where(found > expected)
+        .select(
+            "item1",
+            "item2",
+            "freq1",
+            "freq2",
+            "n_both",
+            (found.cast("double") / expected.cast("double")).alias("lift"),
+        )
+    )
+
+
 def basket_size_quantiles(
     baskets: DataFrame, group_col: str = "year", accuracy: int = 10_000
 ) -> DataFrame:

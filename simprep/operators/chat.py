@@ -12,6 +12,7 @@ from simprep.functions.chat import (
     flatten_content,
     render_chat as render_expr,
 )
+from simprep.operators.similarity import similarity_join
 
 
 def validate_chat_examples(examples: DataFrame) -> DataFrame:
@@ -50,6 +51,37 @@ def render_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLA
     return examples.withColumn("text", render_expr(F.col("messages"), template))
 
 
+def near_duplicate_examples(
+    examples: DataFrame, tau: float = 0.8, words: int = 3, template: ChatTemplate = DEFAULT_TEMPLATE
+) -> DataFrame:
+    """``example_id, duplicate_of, sim``: examples that nearly repeat one with a smaller id.
+
+    Texts are compared by the Jaccard similarity of their sets of ``words`` consecutive
+    words; the preamble that all of them share is left out. ``duplicate_of`` is the smallest
+    id at ``tau`` or above. Examples that cannot be rendered, or have no words, match nothing.
+    """
+    said = F.substring(F.col("text"), F.lit(len(template.preamble) + 1), F.length("text"))
+    parts = F.filter(F.split(said, "[ \\t\\n\\r]+"), lambda w: w != "")
+    shingles = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("parts") - (words - 1), F.lit(1))),
+        lambda i: F.array_join(F.slice("parts", i, F.lit(words)), " "),
+    )
+    sets = (
+        render_examples(examples, template)
+        .where(F.col("text").isNotNull())
+        .select("example_id", parts.alias("parts"))
+        .where(F.size("parts") > 0)
+        .select(F.col("example_id").alias("id"), F.array_sort(F.array_distinct(shingles)).alias("items"))
+        .withColumn("n", F.size("items"))
+    )
+    return (
+        similarity_join(sets, tau, group_col=None)
+        .groupBy(F.col("id2").alias("example_id"))
+        .agg(F.min(F.struct("id1", "sim")).alias("first"))
+        .select("example_id", F.col("first.id1").alias("duplicate_of"), F.col("first.sim").alias("sim"))
+    )
+
+
 def first_image(examples: DataFrame) -> DataFrame:
     """Add ``image_bytes`` and ``image_path`` of the first image; null with no images.
 

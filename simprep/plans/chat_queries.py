@@ -17,7 +17,7 @@ from simprep.operators import chat as C
 from simprep.operators.tokenize import CodePointTokenizer, SentencePieceTokenizer
 from simprep.plans import training_batches as TB
 from simprep.plans.tables import read_table, table_path
-from simprep.session import fresh_path
+from simprep.session import fresh_path, stage_table
 from simprep.sources.examples import conversations_to_examples as to_examples
 from simprep.sources.examples import scan_example_splits as scan_splits
 
@@ -51,6 +51,18 @@ def render_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.render_examples(example_splits(spark, data_dir)).select("split", "example_id", "text")
 
 
+def near_duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training examples whose text nearly repeats that of an example with a smaller id.
+
+    The examples of both deliveries that are not returned are written as the cleaned split.
+    """
+    added = scan_splits(spark, {"train": table_path(data_dir, "chat_added")})
+    examples = scan_splits(spark, {"train": table_path(data_dir, "chat_train")}).unionByName(added)
+    repeats = stage_table(C.near_duplicate_examples(examples), "repeated-examples")
+    stage_table(examples.join(repeats, "example_id", "left_anti"), "cleaned-examples")
+    return repeats
+
+
 def first_image(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.first_image(example_splits(spark, data_dir)).select(
         "split", "example_id", "image_bytes", "image_path"

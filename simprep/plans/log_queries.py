@@ -295,6 +295,45 @@ def similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(pairs, "id1", "id2")
 
 
+def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item pairs that share more baskets than their frequencies predict."""
+    return B.item_pair_lift(log_baskets(spark, data_dir))
+
+
+def year_to_year_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two years, the later year's baskets that repeat one of the earlier year."""
+    encoded = encoded_baskets(spark, data_dir)
+    pairs = S.similar_basket_pairs(encoded, TAU)
+    first_is_later = F.col("year1") > F.col("year2")
+    repeats = (
+        pairs.select(
+            F.least("year1", "year2").alias("year1"),
+            F.greatest("year1", "year2").alias("year2"),
+            F.when(first_is_later, F.col("id1")).otherwise(F.col("id2")).alias("id"),
+        )
+        .distinct()
+        .groupBy("year1", "year2")
+        .agg(F.count(F.lit(1)).alias("n_repeats"))
+    )
+    sizes = encoded.groupBy("year").agg(F.count(F.lit(1)).alias("n_baskets"))
+    years = sizes.agg(F.collect_list("year").alias("years"))
+    earlier = sizes.select(F.col("year").alias("year2"), "n_baskets", F.lit(1).alias("one")).join(
+        years.withColumn("one", F.lit(1)), "one"
+    )
+    return (
+        earlier.select("year2", "n_baskets", F.explode("years").alias("year1"))
+        .where(F.col("year1") < F.col("year2"))
+        .join(repeats, ["year1", "year2"], "left")
+        .select(
+            "year1",
+            "year2",
+            "n_baskets",
+            F.coalesce("n_repeats", F.lit(0)).cast("bigint").alias("n_repeats"),
+            (F.coalesce("n_repeats", F.lit(0)) / F.col("n_baskets")).alias("share"),
+        )
+    )
+
+
 def minhash_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-year pairs found by MinHash banding; exact scores, approximate recall."""
     return minhash_join(encoded_baskets(spark, data_dir), TAU)

@@ -20,16 +20,15 @@ COLLATED_COLUMNS = [
 def tokenized_examples(
     examples: DataFrame, tokenizer=None, template: ChatTemplate = DEFAULT_TEMPLATE, stage: bool = True
 ) -> DataFrame:
-    """``split, example_id, input_ids, n_tokens, image_bytes, image_path`` of renderable examples.
+    """``split, example_id, input_ids, n_tokens`` of renderable examples.
 
     Tokenising is the costly step with a real vocabulary, so the result is staged once
     under the shared folder; sharding then reads only its narrow columns.
     """
     tokenizer = tokenizer or CodePointTokenizer()
-    rendered = first_image(render_examples(examples, template)).where(F.col("text").isNotNull())
+    rendered = render_examples(examples, template).where(F.col("text").isNotNull())
     tokens = rendered.select(
-        "split", "example_id", tokenizer.ids(F.col("text")).alias("input_ids"),
-        "image_bytes", "image_path",
+        "split", "example_id", tokenizer.ids(F.col("text")).alias("input_ids")
     ).withColumn("n_tokens", F.size("input_ids"))
     return stage_table(tokens, "tokens") if stage else tokens
 
@@ -61,9 +60,12 @@ def collate(
     padded = pad_batches(
         slots,
         tokens.select("split", "example_id", "n_tokens"),
-        tokens.select("split", "example_id", "input_ids", "image_bytes", "image_path"),
+        tokens.select("split", "example_id", "input_ids"),
         tokenizer.pad_id,
     )
+    # Images are large: they come from the source and join in once, at the end.
+    images = first_image(examples).select("split", "example_id", "image_bytes", "image_path")
+    padded = padded.join(images, ["split", "example_id"])
     return padded.withColumn("labels", mask_labels(F.col("input_ids"), tokenizer.pad_id)).select(
         *COLLATED_COLUMNS
     )
