@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,6 +150,60 @@ def item_pair_lift(baskets: DataFrame) -> DataFrame:
     )
 
 
+def item_name_variants(frequencies: DataFrame) -> DataFrame:
+    """``item, plain, freq`` of names that differ only in case, outer spaces or Unicode form.
+
+    ``plain`` is the name in composed form (NFC), without outer spaces, in upper case. Only
+    names that share it with another name are returned. Python composes the names that have
+    letters beyond ASCII; the others are composed already.
+    """
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    ascii_only = F.col("item").rlike(r"^[\x00-\x7F]*\z")
+    parts = [
+        frequencies.where(ascii_only).withColumn("plain", F.col("item")),
+        frequencies.where(~ascii_only).withColumn("plain", composed("item")),
+    ]
+    named = parts[0].unionByName(parts[1]).withColumn("plain", F.upper(F.trim("plain")))
+    return (
+        named.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("plain")))
+        .where(F.col("names") > 1)
+        .select("item", "plain", "freq")
+    )
+
+
+def missing_items(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``id, item, n_partners, share``: what an invoice lacks and its partners hold.
+
+    ``pairs`` has each similar pair ``id1, id2`` once; ``baskets`` has one set of ``items``
+    per id. ``share`` is the part of the id's partners that hold the item. Each pair yields
+    only the items that one side lacks, and these are counted before they are shuffled.
+    """
+    one, two = (
+        baskets.select(F.col("id").alias(f"id{k}"), F.col("items").alias(f"items{k}")) for k in (1, 2)
+    )
+    sides = F.array(
+        F.struct(F.col("id1").alias("id"), F.array_except("items2", "items1").alias("lacks")),
+        F.struct(F.col("id2").alias("id"), F.array_except("items1", "items2").alias("lacks")),
+    )
+    lacking = pairs.join(one, "id1").join(two, "id2").select(F.inline(sides))
+    partners = (
+        pairs.select(F.explode(F.array("id1", "id2")).alias("id"))
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("partners"))
+    )
+    return (
+        lacking.select("id", F.explode("lacks").alias("item"))
+        .groupBy("id", "item")
+        .agg(F.count(F.lit(1)).alias("n_partners"))
+        .join(partners, "id")
+        .select("id", "item", "n_partners", (F.col("n_partners") / F.col("partners")).alias("share"))
+    )
+
+
 def basket_size_quantiles(
     baskets: DataFrame, group_col: str = "year", accuracy: int = 10_000
 ) -> DataFrame:

@@ -90,33 +90,47 @@ def pad_batches(
     pad_id: int,
     split_col: str = "split",
     id_col: str = "example_id",
+    side: str = "right",
 ) -> DataFrame:
-    """Right-pad each row's ``input_ids`` to its batch's longest and add ``attention_mask``.
+    """Pad each row's ``input_ids`` to its batch's longest and add ``attention_mask``.
+
+    Training pads on the ``right``; generation pads on the ``left``, so that every prompt
+    ends where the answer begins.
 
     ``batched`` holds slots with ``shard, batch_id``; ``lengths`` the token count
     ``n_tokens`` per example; ``tokens`` the ``input_ids`` (and any columns to carry).
     The batch maximum is found on the narrow slot rows; the wide rows join once.
     """
+    if side not in ("left", "right"):
+        raise ValueError(f"side must be 'left' or 'right', got {side!r}")
+
+    def padded(real, fill):
+        parts = [real, F.array_repeat(F.lit(fill), F.col("padded_len") - F.size("input_ids"))]
+        return F.concat(*(parts if side == "right" else reversed(parts)))
+
     keys = [split_col, "shard", "batch_id"]
     sized = batched.join(lengths.select(split_col, id_col, "n_tokens"), [split_col, id_col])
     longest = sized.groupBy(*keys).agg(F.max("n_tokens").alias("padded_len"))
     rows = sized.join(longest, keys).join(tokens, [split_col, id_col])
-    gap = F.col("padded_len") - F.size("input_ids")
     return rows.withColumn(
-        "attention_mask",
-        F.concat(F.array_repeat(F.lit(1), F.size("input_ids")), F.array_repeat(F.lit(0), gap)),
-    ).withColumn("input_ids", F.concat("input_ids", F.array_repeat(F.lit(pad_id), gap)))
+        "attention_mask", padded(F.array_repeat(F.lit(1), F.size("input_ids")), 0)
+    ).withColumn("input_ids", padded(F.col("input_ids"), pad_id))
 
 
-def padding_waste(collated: DataFrame, split_col: str = "split") -> DataFrame:
-    """Per batch: rows, padded length, real and pad tokens, and the padded share."""
-    real = F.aggregate("attention_mask", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+def padding_waste(
+    batched: DataFrame, lengths: DataFrame, split_col: str = "split", id_col: str = "example_id"
+) -> DataFrame:
+    """Per batch: rows, padded length, real and pad tokens, and the padded share.
+
+    Needs only the slots and each example's ``n_tokens``; nothing is padded for it.
+    """
     return (
-        collated.groupBy(split_col, "shard", "batch_id")
+        batched.join(lengths.select(split_col, id_col, "n_tokens"), [split_col, id_col])
+        .groupBy(split_col, "shard", "batch_id")
         .agg(
             F.count(F.lit(1)).cast("int").alias("n_examples"),
-            F.max(F.size("input_ids")).cast("int").alias("padded_len"),
-            F.sum(real).cast("bigint").alias("real_tokens"),
+            F.max("n_tokens").cast("int").alias("padded_len"),
+            F.sum("n_tokens").cast("bigint").alias("real_tokens"),
         )
         .withColumn(
             "pad_tokens",

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simprep.functions.chat import render_chat as render_expr
+from simprep.functions.tokens import code_point_count
 from simprep.operators import batches as Bt
 from simprep.operators import chat as C
 from simprep.operators.tokenize import CodePointTokenizer, SentencePieceTokenizer
+from simprep.operators.subwords import count_subwords
 from simprep.plans import training_batches as TB
+from simprep.plans.generation_batches import prepare_generation_batches as generation_batches
 from simprep.plans.tables import read_table, table_path
 from simprep.session import fresh_path, stage_table
 from simprep.sources.examples import conversations_to_examples as to_examples
+from simprep.sources.examples import number_examples as number_splits
 from simprep.sources.examples import scan_example_splits as scan_splits
 
 NUM_SHARDS = 4
@@ -36,6 +40,14 @@ def example_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def number_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both splits read without ids, each example with its position in the stored order."""
+    return number_splits(
+        spark,
+        {"train": table_path(data_dir, "chat_train"), "eval": table_path(data_dir, "chat_eval")},
+    )
+
+
 def validate_chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrenderable examples with their reason, written to a quarantine table."""
     path = fresh_path(spark, "chat-quarantine")
@@ -122,7 +134,13 @@ def mask_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def padding_waste_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Bt.padding_waste(collate(spark, data_dir))
+    """How much of each batch is padding, from token counts alone."""
+    rendered = C.render_examples(example_splits(spark, data_dir)).where(F.col("text").isNotNull())
+    lengths = stage_table(
+        rendered.select("split", "example_id", code_point_count(F.col("text")).alias("n_tokens")), "lengths"
+    )
+    slots = Bt.shard_examples(lengths.select("split", "example_id"), NUM_SHARDS, SEED, shuffle=False)
+    return Bt.padding_waste(Bt.assign_batches(slots, BATCH_SIZE, ACCUMULATION), lengths)
 
 
 def decode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +185,29 @@ def prepare_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepare_generation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eval split as left-padded prompt batches with the expected answers, stored and read back."""
+    evaluation = scan_splits(spark, {"eval": table_path(data_dir, "chat_eval")})
+    return generation_batches(
+        spark, evaluation, fresh_path(spark, "generation-batches"), CodePointTokenizer(), BATCH_SIZE
+    )
+
+
+def tokenized_length_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, subword tokens and the longest message per split and role."""
+    messages = C.flatten_messages(example_splits(spark, data_dir)).where(F.col("content_text").isNotNull())
+    counted = messages.select(
+        "split",
+        "role",
+        count_subwords(F.col("content_text"), read_table(spark, data_dir, "vocab_pieces")).alias("tokens"),
+    )
+    return counted.groupBy("split", "role").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum("tokens").alias("n_tokens"),
+        F.max("tokens").alias("max_tokens"),
+    )
+
+
 def resume_batches_from_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an unshuffled run of the train split, then resume it from step 3."""
     train = example_splits(spark, data_dir).where(F.col("split") == "train")

@@ -25,7 +25,7 @@ from simprep.operators.ordering import global_row_number
 from simprep.plans.similarity_job import similarity_job as run_similarity_job
 from simprep.plans.tables import table_path, transaction_log
 from simprep.plans.upsert import apply_pair_changes, pair_changes
-from simprep.session import fresh_path
+from simprep.session import fresh_path, stage_table
 from simprep.sources import text
 
 TAU = 0.5
@@ -270,7 +270,7 @@ def similar_pairs_with_shared_items(spark: SparkSession, data_dir: str) -> DataF
     Among equal best scores the smallest ``year1``, then ``year2``, is taken. The item
     names come from joining the two chosen baskets back in, for result rows only.
     """
-    baskets = log_baskets(spark, data_dir)
+    baskets = stage_table(log_baskets(spark, data_dir), "baskets")
     encoded = S.encode_for_join(baskets)
     pairs = S.similar_basket_pairs(encoded, TAU)
     best = pairs.groupBy("id1", "id2").agg(
@@ -300,6 +300,17 @@ def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.item_pair_lift(log_baskets(spark, data_dir))
 
 
+def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item names that the join tells apart although they are written nearly alike."""
+    return B.item_name_variants(stage_table(item_frequencies(spark, data_dir), "item-frequencies"))
+
+
+def suggest_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that an invoice lacks and similar invoices of other years hold."""
+    pairs = stage_table(similarity_join(spark, data_dir), "pairs").select("id1", "id2")
+    return B.missing_items(pairs, B.build_baskets(valid_lines(spark, data_dir), group_col=None))
+
+
 def year_to_year_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two years, the later year's baskets that repeat one of the earlier year."""
     encoded = encoded_baskets(spark, data_dir)

@@ -42,11 +42,12 @@ def collate(
     seed: int = 0,
     shuffle: bool = True,
     template: ChatTemplate = DEFAULT_TEMPLATE,
+    padding_side: str = "right",
 ) -> DataFrame:
     """Examples in; one padded, masked row per (split, shard, shard_pos) out.
 
     Renders, pairs the first image, tokenises, shards (seeded or by id), batches,
-    right-pads each batch to its longest sequence with the tokenizer's pad id, builds the
+    pads each batch to its longest sequence with the tokenizer's pad id, builds the
     attention mask from lengths and copies the ids into labels with padding as -100.
     Examples that cannot be rendered are left out (see ``validate_chat_examples``).
     """
@@ -62,6 +63,7 @@ def collate(
         tokens.select("split", "example_id", "n_tokens"),
         tokens.select("split", "example_id", "input_ids"),
         tokenizer.pad_id,
+        side=padding_side,
     )
     # Images are large: they come from the source and join in once, at the end.
     images = first_image(examples).select("split", "example_id", "image_bytes", "image_path")
@@ -98,6 +100,7 @@ def prepare_training_batches(
     accumulation: int = 2,
     seed: int = 0,
     shuffle: bool = True,
+    padding_side: str = "right",
 ) -> DataFrame:
     """The whole preparation job; returns the stored rows read back.
 
@@ -107,7 +110,8 @@ def prepare_training_batches(
     """
     validate_chat_examples(examples).write.mode("errorifexists").parquet(quarantine_path)
     collated = collate(
-        examples, tokenizer, num_shards, batch_size, accumulation, seed, shuffle
+        examples, tokenizer, num_shards, batch_size, accumulation, seed, shuffle,
+        padding_side=padding_side,
     )
     write_batches(collated, output_path)
     return read_batches(spark, output_path)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +97,39 @@ def scan_example_splits(
     return out
 
 
+def number_examples(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """``split, position, messages, images`` of Parquet splits that carry no ids.
+
+    ``position`` is the 0-based place in the split's stored order: files by name, then rows
+    as they lie in the file. Each row knows its place in its own file, so only the row
+    counts of the files are added up; examples are neither sorted nor moved, and any
+    reading of the same files gives the same positions. The table of files is broadcast:
+    Spark's driver already holds the list of files it reads.
+    """
+    schema = T.StructType([f for f in EXAMPLE_SCHEMA.fields if f.name != "example_id"])
+    earlier = (
+        Window.partitionBy("split").orderBy("name", "path").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    frames = []
+    for split, path in paths.items():
+        stored = spark.read.schema(schema).parquet(path).select(
+            F.lit(split).alias("split"),
+            F.col("_metadata.file_name").alias("name"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.row_index").alias("row"),
+            "messages",
+            "images",
+        )
+        files = stored.groupBy("split", "name", "path").agg(F.count(F.lit(1)).alias("rows"))
+        starts = files.select("path", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+        frames.append(
+            stored.join(F.broadcast(starts), "path").select(
+                "split", (F.col("start") + F.col("row")).alias("position"), "messages", "images"
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 def conversations_to_examples(conversations: DataFrame) -> DataFrame:
     """Turn-per-row conversations into examples with one text part per turn, no images.
 
