@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simprep.functions.chat import (
@@ -15,19 +15,23 @@ from simprep.functions.chat import (
 from simprep.operators.similarity import similarity_join
 
 
-def validate_chat_examples(examples: DataFrame) -> DataFrame:
-    """Examples that cannot be rendered, with ``reason``.
+def unrenderable_reason() -> Column:
+    """Why ``messages`` cannot be rendered, or null when they can.
 
     ``null_messages`` when the message list is null, else ``null_content`` when some
     message or its content is null. Empty lists, odd roles or part types, null texts and
-    image mismatches render fine and are not reported.
+    image mismatches render fine.
     """
-    reason = F.when(F.col("messages").isNull(), F.lit("null_messages")).when(
+    return F.when(F.col("messages").isNull(), F.lit("null_messages")).when(
         F.exists("messages", lambda m: m.isNull() | m["content"].isNull()),
         F.lit("null_content"),
     )
+
+
+def validate_chat_examples(examples: DataFrame) -> DataFrame:
+    """Examples that cannot be rendered, with ``reason`` (see ``unrenderable_reason``)."""
     keep = [c for c in ("split",) if c in examples.columns]
-    return examples.select(*keep, "example_id", reason.alias("reason")).where(
+    return examples.select(*keep, "example_id", unrenderable_reason().alias("reason")).where(
         F.col("reason").isNotNull()
     )
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import heapq
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Functions that run in tasks travel with the job, so executors need no copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPACE = "▁"
 # Each of these is one token wherever it stands in a text.
 MARKERS = "<image>|</s>"
