@@ -386,10 +386,27 @@ def similarity_join(
         "distinct-sets",
     )
     pairs = similar_basket_pairs(sets, tau, "set", None, hot_rows).select("set1", "set2", "sim")
+    members = encoded.join(sets.select("tokens", "set"), "tokens")
+    return expand_set_pairs(pairs, sets, members, tau, id_col, group_col)
+
+
+def expand_set_pairs(
+    pairs: DataFrame,
+    sets: DataFrame,
+    members: DataFrame,
+    tau: float,
+    id_col: str = "id",
+    group_col: str | None = "year",
+) -> DataFrame:
+    """Turn similar pairs of distinct sets into id pairs with their best score.
+
+    ``pairs`` has each ``set1, set2, sim`` once, ``sets`` the number of ``members`` per
+    ``set``, and ``members`` the ``set`` of each basket. Baskets with the same set pair at 1.0.
+    """
     same = sets.where((F.col("members") > 1) & F.lit(tau <= 1)).select(
         F.col("set").alias("set1"), F.col("set").alias("set2"), F.lit(1.0).alias("sim")
     )
-    members = encoded.join(sets.select("tokens", "set"), "tokens").select("set", *_keys(id_col, group_col))
+    members = members.select("set", *_keys(id_col, group_col))
     i1, i2 = F.col(f"{id_col}1"), F.col(f"{id_col}2")
     different = (i1 < i2) | ((i1 > i2) & (F.col("set1") != F.col("set2")))
     if group_col:

@@ -347,7 +347,7 @@ def year_to_year_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-year pairs found by MinHash banding; exact scores, approximate recall."""
-    return minhash_join(encoded_baskets(spark, data_dir), TAU)
+    return minhash_join(log_baskets(spark, data_dir), TAU)
 
 
 # The pair table is first built from lines landed before this instant.

@@ -1,6 +1,5 @@
 import random
 
-from simprep.operators import similarity as S
 from simprep.operators.components import connected_components
 from simprep.operators.minhash import minhash_similarity_join
 from simprep.plans.upsert import apply_pair_changes, pair_changes
@@ -24,7 +23,7 @@ def test_minhash_exact_scores_and_recall(spark):
     baskets = random_baskets(1)
     df = baskets_df(spark, baskets)
     exact = brute_force_pairs(baskets, 0.5)
-    got = pairs_of(minhash_similarity_join(S.encode_for_join(df), 0.5))
+    got = pairs_of(minhash_similarity_join(df, 0.5))
     assert all(exact.get(k) == v for k, v in got.items())  # no false pairs, exact scores
     assert len(got) >= 0.9 * len(exact)
     high = {k for k, v in exact.items() if v >= 0.8}
