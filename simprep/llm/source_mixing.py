@@ -5,38 +5,91 @@ their sums match the targets of each margin in turn. It runs on the cells of the
 row per combination of margin values, so its cost does not depend on the number of
 documents. A cell's weight never exceeds its tokens; the ratio of the two is the probability
 with which its documents are drawn.
+
+Topics are learned from the words of all documents. A word that tells of a topic comes back
+within a text: held by its first half, it is far likelier in the second. The words for which
+this holds most name the topics of a language, and a text belongs to the most telling of them
+that it holds. Topics are balanced within their language, so both margins can be met at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simprep.session import stage_table
 
-#: A text belongs to the first topic with a listed phrase in it, else to ``OTHER_TOPIC``.
-TOPIC_PHRASES: Mapping[str, Sequence[str]] = {
-    "legal": ("Licensed under", "Copyright", "All rights reserved"),
-    "contact": ("@",),
-    "tables": (" | ",),
-    "symbols": ("###", "$$$", "%%%", "&&&"),
-}
-OTHER_TOPIC = "prose"
+#: Topic of the texts that hold no topic word.
+OTHER_TOPIC = "other"
+#: Words in both halves of a larger part of a language's texts belong to the language, not to a topic.
+COMMON = 0.1
 #: Stands for a null margin value.
 UNKNOWN = "(unknown)"
 
 
-def topic_of(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
-    """The topic of a text; null counts as empty."""
-    topic = F.lit(OTHER_TOPIC)
-    for name, listed in reversed(list(phrases.items())):
-        held = F.lit(False)
-        for phrase in listed:
-            held = held | F.contains(text, F.lit(phrase))
-        topic = F.when(held, F.lit(name)).otherwise(topic)
-    return topic
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _of_halves(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of an array with the words (runs of letters, lower-case) of both halves of a text."""
+
+    def halves(words: Column) -> Column:
+        middle = F.ceil(F.size(words) / 2).cast("int")
+        return _let(F.array(F.slice(words, F.lit(1), middle), F.slice(words, middle + 1, F.size(words))), use)
+
+    return _let(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), halves)
+
+
+def topic_words(texts: DataFrame, topics: int) -> DataFrame:
+    """``language, listed``: up to ``topics`` words for each language, the most telling first.
+
+    ``texts`` has ``language`` and ``text``. Words are chosen by what their presence in one
+    half of a text says about the other half, summed over all texts, and listed by what it
+    says in a single text.
+    """
+
+    def first_half(halves: Column) -> Column:
+        """Its distinct words, those that come back in the second half in front."""
+        return _let(
+            F.array_intersect(halves[0], halves[1]),
+            lambda again: F.struct(F.size(again).alias("n"), F.concat(again, F.array_except(halves[0], again)).alias("words")),
+        )
+
+    held = (
+        texts.select("language", _of_halves(F.col("text"), first_half).alias("half"))
+        .select("language", F.col("half.n").alias("n_again"), F.posexplode("half.words"))
+        .groupBy("language", F.col("col").alias("word"))
+        .agg(F.count("*").alias("first"), F.count_if(F.col("pos") < F.col("n_again")).alias("both"))
+        .where("both > 1 and length(word) > 1")
+    )
+    sizes = texts.groupBy("language").agg(F.count("*").alias("texts"))
+    lift = F.log(F.col("texts") * F.col("both") / F.col("first") / F.col("first"))
+    best = Window.partitionBy("language").orderBy(F.desc(F.col("both") * F.col("lift")), "word")
+    return (
+        held.join(F.broadcast(sizes), "language")
+        .where(F.col("both") <= COMMON * F.col("texts"))
+        .withColumn("lift", lift)
+        .where("lift > 0")
+        .withColumn("place", F.row_number().over(best))
+        .where(F.col("place") <= topics)
+        .groupBy("language")
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("lift")).alias("order"), "word")))["word"].alias("listed"))
+    )
+
+
+def topic_of(text: Column, listed: Column) -> Column:
+    """The first listed word in both halves of a text, else the first in any place."""
+
+    def found(held: Column) -> Column:
+        anywhere = F.array_intersect(listed, F.concat(held[0], held[1]))
+        return F.coalesce(F.get(F.array_intersect(held[0], held[1]), F.lit(0)), F.get(anywhere, F.lit(0)))
+
+    held = _of_halves(text, lambda halves: _let(F.transform(halves, lambda half: F.array_intersect(listed, half)), found))
+    return F.coalesce(held, F.lit(OTHER_TOPIC))
 
 
 def tempered_targets(cells: DataFrame, margin: str, temper: float, budget: float) -> DataFrame:
@@ -62,6 +115,26 @@ def tempered_targets(cells: DataFrame, margin: str, temper: float, budget: float
         scale = (budget - given) / wished
 
 
+def targets_within(cells: DataFrame, margin: str, outer: str, outer_targets: DataFrame, temper: float) -> DataFrame:
+    """``margin, target`` like ``tempered_targets``, with the target of each ``outer`` value as budget.
+
+    Each value of ``margin`` occurs with one value of ``outer`` only.
+    """
+    up = Window.partitionBy(outer).orderBy("there", margin)
+    before, rest = up.rowsBetween(Window.unboundedPreceding, -1), up.rowsBetween(0, Window.unboundedFollowing)
+    left = F.col("target") - F.coalesce(F.sum("there").over(before), F.lit(0.0))
+    # Small values run out first. The scale rises with each one that does and falls afterwards.
+    return (
+        cells.groupBy(outer, margin)
+        .agg(F.sum("tokens").cast("double").alias("there"))
+        .join(outer_targets, outer)
+        .withColumn("wish", F.pow("there", F.lit(temper)))
+        .withColumn("scale", F.try_divide(left, F.sum("wish").over(rest)))
+        .withColumn("scale", F.coalesce(F.max("scale").over(Window.partitionBy(outer)), F.lit(0.0)))
+        .select(margin, F.least("there", F.col("wish") * F.col("scale")).alias("target"))
+    )
+
+
 def rake(
     cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 0.001, max_sweeps: int = 12
 ) -> DataFrame:
@@ -89,27 +162,52 @@ def rake(
     return weighted.select(*cells.columns, "weight")
 
 
-def _described(documents: DataFrame, id_col: str, text_col: str, source_col: str, language_col: str) -> DataFrame:
+def _described(
+    documents: DataFrame, topics: int, id_col: str, text_col: str, source_col: str, language_col: str
+) -> DataFrame:
     """Every row as ``row`` with its id, margin values and number of words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return documents.select(
+    language = F.coalesce(F.col(language_col).cast("string"), F.lit(UNKNOWN))
+    # Stored, the words are counted once for all that reads them.
+    listed = stage_table(topic_words(documents.select(language.alias("language"), text.alias("text")), topics), "topics")
+    rows = documents.select(
         F.struct("*").alias("row"),
         F.col(id_col).alias("id"),
         F.coalesce(F.col(source_col).cast("string"), F.lit(UNKNOWN)).alias("source"),
-        F.coalesce(F.col(language_col).cast("string"), F.lit(UNKNOWN)).alias("language"),
-        topic_of(text).alias("topic"),
-        F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"),
+        language.alias("language"),
+        text.alias("text"),
+    )
+    return rows.join(F.broadcast(listed), "language", "left").select(
+        "row",
+        "id",
+        "source",
+        "language",
+        F.concat_ws("/", "language", topic_of(F.col("text"), F.col("listed"))).alias("topic"),
+        F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("tokens"),
     )
 
 
 def _drawn(
-    documents: DataFrame, temper: float, share: float, seed: int, id_col: str, text_col: str, source_col: str, language_col: str
+    documents: DataFrame,
+    whole: bool,
+    temper: float,
+    share: float,
+    seed: int,
+    topics: int,
+    id_col: str,
+    text_col: str,
+    source_col: str,
+    language_col: str,
 ) -> DataFrame:
     margins = ["source", "language", "topic"]
-    rows = _described(documents, id_col, text_col, source_col, language_col)
+    rows = _described(documents, topics, id_col, text_col, source_col, language_col)
+    # Stored, since the texts are needed only once for the margin values.
+    rows = stage_table(rows if whole else rows.drop("row"), "described")
     cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).checkpoint()
     budget = share * float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    fitted = rake(cells, {m: tempered_targets(cells, m, temper, budget) for m in margins})
+    targets = {m: tempered_targets(cells, m, temper, budget) for m in ("source", "language")}
+    targets["topic"] = targets_within(cells, "topic", "language", targets["language"], temper)
+    fitted = rake(cells, targets)
     # Stored, the cells have a known size, by which Spark chooses the join with the documents.
     fitted = stage_table(
         fitted.select(
@@ -129,6 +227,7 @@ def mix_sources(
     temper: float = 0.8,
     share: float = 0.8,
     seed: int = 0,
+    topics: int = 32,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -139,12 +238,14 @@ def mix_sources(
     The drawn documents hold about ``share`` of all tokens (words). Returns one row per input
     row: the id, ``source``, ``language``, ``topic``, ``tokens``, ``weight`` (expected tokens
     in the sample), ``probability`` and ``selected``. The draw depends only on id and seed.
+    ``topics`` is the number of topics learned for each language; a topic is written as
+    ``language/word``.
 
     Null sources and languages form a value of their own. Null and empty texts have no
     tokens and share the probability of their cell, which is 0 if the cell has no tokens.
     Repeated rows are drawn together. No rows give an empty result.
     """
-    drawn = _drawn(documents, temper, share, seed, id_col, text_col, source_col, language_col)
+    drawn = _drawn(documents, False, temper, share, seed, topics, id_col, text_col, source_col, language_col)
     return drawn.select(
         F.col("id").alias(id_col), "source", "language", "topic", "tokens", "weight", "probability", "selected"
     )
@@ -155,11 +256,12 @@ def sample_mixture(
     temper: float = 0.8,
     share: float = 0.8,
     seed: int = 0,
+    topics: int = 32,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
     language_col: str = "lang",
 ) -> DataFrame:
     """The rows of ``documents`` that ``mix_sources`` selects, with all their columns."""
-    drawn = _drawn(documents, temper, share, seed, id_col, text_col, source_col, language_col)
+    drawn = _drawn(documents, True, temper, share, seed, topics, id_col, text_col, source_col, language_col)
     return drawn.where("selected").select("row.*")

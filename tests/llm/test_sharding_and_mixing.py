@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import pytest
@@ -49,6 +50,36 @@ def test_raked_shares_meet_their_targets(spark):
         assert max(ratios) == pytest.approx(min(ratios), rel=0.01)
 
 
+def test_topics_come_from_the_words_and_are_balanced(spark):
+    """Made-up texts: common words, one-off words, and three subjects of very different size in each language."""
+    rng = random.Random(6)
+    subjects = {"en": ["kidney", "violin", "glacier"], "de": ["niere", "geige", "gletscher"]}
+    rows = []
+    for i in range(1_500):
+        lang = "de" if i % 3 == 0 else "en"
+        n = i // 3 % 20
+        subject = subjects[lang][0 if n == 0 else 1 if n == 1 else 2 if n == 2 else rng.randrange(3)] if n < 4 else None
+        common = [rng.choice(["the", "of", "and", "to"]) for _ in range(30)]
+        once = [f"{rng.choice('bdfg')}{rng.choice('aeiou')}{rng.choice('klmn')}{rng.choice('aeiou')}" for _ in range(4)]
+        words = common + once
+        rng.shuffle(words)
+        if subject:
+            words[3:3], words[30:30] = [subject], [subject]
+        rows.append((i, " ".join(words), f"s{i % 4}", lang, subject))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, subject string")
+    mixed = mix_sources(docs, temper=0.5, share=0.5).join(docs.select("doc_id", "subject"), "doc_id").cache()
+    told = mixed.where("subject is not null").collect()
+    assert sum(r.topic == f"{r.language}/{r.subject}" for r in told) >= 0.95 * len(told)
+    total = mixed.agg(F.sum("tokens")).first()[0]
+    for margin in ("source", "language", "topic"):
+        within = ["language"] if margin == "topic" else []
+        sums = mixed.groupBy(margin, *within).agg(F.sum("tokens").alias("n"), F.sum("weight").alias("w")).collect()
+        assert sum(r.w for r in sums) == pytest.approx(0.5 * total, rel=0.01)
+        for outer in {r[within[0]] if within else None for r in sums}:
+            ratios = [r.w / r.n**0.5 for r in sums if r.w < 0.98 * r.n and (not within or r.language == outer)]
+            assert max(ratios) == pytest.approx(min(ratios), rel=0.02)
+
+
 def test_odd_rows(odd_documents):
     rows = shard_documents(odd_documents, shards=2).collect()
     assert len(rows) == odd_documents.count()
