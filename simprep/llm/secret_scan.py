@@ -1,10 +1,11 @@
 """Secrets in whole texts: fixed patterns, and tokens that pass a battery of randomness tests.
 
 Three patterns find credentials that announce themselves. All other long tokens are read in
-the encoding that their characters suggest (hexadecimal, base32, base64) and tested against
-"each symbol is drawn at random": a chi-squared test of even symbol use, a runs test around
-the middle of the alphabet, and a test of the correlation between neighbouring symbols. Keys
-and passwords pass; identifiers, paths and words fail.
+the smallest encoding that has all their characters (hexadecimal, base32, letters of one case
+with digits, base64) and tested against "each symbol is drawn at random": a chi-squared test
+of even symbol use, a runs test around the middle of the alphabet, a test of the correlation
+between neighbouring symbols, and tests of the share of upper-case letters, lower-case letters
+or digits. Keys and passwords pass; identifiers, paths and words fail.
 
 Short tokens give weak tests, and a corpus holds very many tokens, so single p-values mean
 little. Tokens are therefore rejected as not random under false-discovery control (Benjamini
@@ -45,15 +46,19 @@ PATTERNS = (
 )
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
-#: Name, what a token must consist of, what it must contain, and the alphabet in value order.
+#: Name, what a token must look like, the alphabet in value order, and the places in it whose
+#: share is tested. Every token fits the last one. Capitals without a digit are no base32: words
+#: stand out more against the larger alphabet.
 ENCODINGS = (
-    ("hex", r"^(?:[0-9a-f]+|[0-9A-F]+)$", ("[0-9]", "[A-Fa-f]"), "0123456789abcdef"),
-    ("base32", r"^[A-Z2-7]+$", ("[2-7]", "[A-Z]"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("hex", r"^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", ((1, 10),)),
+    ("base32", r"^(?=.*[2-7])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", ((1, 26),)),
+    ("lower", r"^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", ((1, 26),)),
+    ("upper", r"^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", ((1, 26),)),
     (
         "base64",
         r"^[A-Za-z0-9+/_-]+$",
-        ("[0-9]", "[A-Z]", "[a-z]"),
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+        ((1, 26), (27, 52)),
     ),
 )
 #: Lower ends of the length bands beyond the first.
@@ -108,9 +113,7 @@ def _two_sided(z: Column) -> Column:
 
 def _codes(value: Column, alphabet: str) -> Column:
     """The place of each character in ``alphabet``, from 1."""
-    return F.transform(
-        F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(F.lit(alphabet), F.substring(value, i, F.lit(1)))
-    )
+    return F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)), lambda c: F.instr(F.lit(alphabet), c))
 
 
 def _total(values: Column) -> Column:
@@ -154,8 +157,21 @@ def _serial(pairs: Column, symbols: int) -> Column:
     return _total(products) / F.sqrt(F.size(pairs).cast("double"))
 
 
-def _p_random(value: Column, alphabet: str) -> Column:
-    """p-value of "every symbol is drawn at random", Bonferroni-combined over the three tests."""
+def _share(codes: Column, symbols: int, first: int, last: int) -> Column:
+    """Root of the likelihood ratio for the number of symbols from ``first`` to ``last``."""
+    n, expected = F.size(codes).cast("double"), (last - first + 1) / symbols
+
+    def part(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (n * share))).otherwise(0.0)
+
+    return _let(
+        F.size(F.filter(codes, lambda c: c.between(first, last))).cast("double"),
+        lambda held: F.sqrt(F.greatest(2 * (part(held, expected) + part(n - held, 1 - expected)), F.lit(0.0))),
+    )
+
+
+def _p_random(value: Column, alphabet: str, shares: tuple[tuple[int, int], ...]) -> Column:
+    """p-value of "every symbol is drawn at random", Bonferroni-combined over all tests."""
     symbols = len(alphabet)
 
     def paired(codes: Column) -> Column:
@@ -170,16 +186,19 @@ def _p_random(value: Column, alphabet: str) -> Column:
         return _let(
             paired(codes),
             lambda pairs: F.array(
-                _uneven(codes, symbols), _few_or_many_runs(codes, pairs, symbols), _serial(pairs, symbols)
+                _uneven(codes, symbols),
+                _few_or_many_runs(codes, pairs, symbols),
+                _serial(pairs, symbols),
+                *[_share(codes, symbols, *places) for places in shares],
             ),
         )
 
     smallest = F.array_min(F.transform(_let(_codes(value, alphabet), tests), _two_sided))
-    return F.least(F.lit(1.0), 3 * smallest)
+    return F.least(F.lit(1.0), (3 + len(shares)) * smallest)
 
 
 def _tested_tokens(text: Column) -> Column:
-    """Tokens in a known encoding as ``array<struct<start, end, band, level>>``.
+    """All long tokens as ``array<struct<start, end, band, level>>``.
 
     ``level`` counts up as the p-value falls.
     """
@@ -189,15 +208,12 @@ def _tested_tokens(text: Column) -> Column:
 
     def test(value: Column) -> Column:
         tested = F.lit(None).cast("struct<band:string,p:double>")
-        for name, whole, parts, alphabet in reversed(ENCODINGS):
-            fits = F.regexp_like(value, F.lit(whole))
-            for part in parts:
-                fits = fits & F.regexp_like(value, F.lit(part))
+        for name, whole, alphabet, shares in reversed(ENCODINGS):
             plain = F.lower(value) if name == "hex" else F.translate(value, "-_", "+/")
             result = F.struct(
-                F.concat(F.lit(name + "-"), band(F.length(value))).alias("band"), _p_random(plain, alphabet).alias("p")
+                F.concat(F.lit(name + "-"), band(F.length(value))).alias("band"), _p_random(plain, alphabet, shares).alias("p")
             )
-            tested = F.when(fits, result).otherwise(tested)
+            tested = F.when(F.regexp_like(value, F.lit(whole)), result).otherwise(tested)
         return tested
 
     tokens = F.transform(
