@@ -20,11 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from simprep.llm.merge_counting import CHARS_AT_ONCE, REMEMBERED, pretokens
 from simprep.llm.piece_vocabulary import MARK, PieceVocabulary, load_vocabulary
 
 NEVER = 1 << 30
+#: Piece ids that are decoded together.
+IDS_AT_ONCE = 1 << 20
 
 
 class WordEncoder:
@@ -187,10 +190,8 @@ def encode_pieces(
     return rows.mapInArrow(run, f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
-def decode_pieces(
-    tokens: DataFrame, model_file: str, id_col: str = "doc_id", tokens_col: str = "token_ids"
-) -> DataFrame:
-    """The id and ``text`` of every row of piece ids; the exact inverse of ``encode_pieces``.
+def decode_pieces(tokens: DataFrame, model_file: str, tokens_col: str = "token_ids") -> DataFrame:
+    """``tokens`` with the ``text`` of every row of piece ids; the exact inverse of ``encode_pieces``.
 
     The mark character reads as a space. Null ids give a null text, an empty list an empty
     one. Bytes that form no valid UTF-8 become replacement characters, and control pieces
@@ -205,14 +206,25 @@ def decode_pieces(
         ]
         for byte, i in enumerate(vocabulary.byte_ids):
             written[i] = bytes([byte])
+        pieces = pa.array(written, pa.large_binary())
         for batch in batches:
-            texts = []
-            for ids in batch.column("token_ids"):
-                listed = ids.as_py()
-                joined = None if listed is None else b"".join(written[i] for i in listed if i is not None)
-                texts.append(None if joined is None else joined.removeprefix(b" ").decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], names=["id", "text"])
-
-    rows = tokens.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("token_ids"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, text string").withColumnRenamed("id", id_col)
+            lists = batch.column(tokens_col)
+            ends = lists.offsets.to_numpy()
+            row = 0
+            while row < len(lists):
+                # As many rows as have IDS_AT_ONCE ids together, but at least one.
+                after = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS_AT_ONCE, "right")) - 1)
+                joined = pieces.take(lists.values.slice(ends[row], ends[after] - ends[row]))
+                _, offsets, data = joined.buffers()
+                at = np.frombuffer(offsets, np.int64, len(joined) + 1)[ends[row : after + 1] - ends[row]].tolist()
+                data = memoryview(data or b"")
+                texts = [
+                    bytes(data[a:b]).removeprefix(b" ").decode("utf-8", "replace") if there else None
+                    for a, b, there in zip(at, at[1:], lists.slice(row, after - row).is_valid().to_pylist(), strict=False)
+                ]
+                part = batch.slice(row, after - row)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+                row = after
+
+    rows = tokens.drop("text")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("text", StringType())]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from simprep.llm.balanced_sharding import shard_documents
 from simprep.llm.language_id import identify_languages
 from simprep.llm.merge_counting import count_tokens
-from simprep.llm.piece_encoding import encode_pieces
+from simprep.llm.piece_encoding import decode_pieces, encode_pieces
 from simprep.llm.quantised_search import quantised_search
 from simprep.llm.secret_scan import scan_secrets
 from simprep.llm.simhash_dedup import simhash_components
@@ -66,8 +66,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
+    """Piece ids of every document, and the text that they decode to."""
+    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), piece_model()), piece_model())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

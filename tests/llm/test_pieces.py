@@ -5,6 +5,7 @@ import pytest
 
 from simprep.llm.merge_counting import count_tokens
 from simprep.llm.piece_encoding import decode_pieces, encode_pieces
+from simprep.llm.queries import document_pieces
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,14 @@ def test_round_trip(texts, model_file):
     assert decoded == {r.doc_id: r.text and r.text.replace("▁", " ") for r in texts.collect()}
 
 
+def test_the_query_encodes_and_decodes_every_document(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
+    rows = document_pieces(spark, folder).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == texts
+    assert all(r.token_ids for r in rows if r.text)
+
+
 def test_odd_rows(odd_documents, model_file):
     counted = count_tokens(odd_documents, model_file, max_tokens=1_000).collect()
     assert len(counted) == odd_documents.count()
