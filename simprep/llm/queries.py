@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simprep.llm.balanced_sharding import shard_documents
+from simprep.llm.filter_audit import TEXT_FILTERS, audit_orders, text_failures
 from simprep.llm.language_id import identify_languages
 from simprep.llm.merge_counting import count_tokens
+from simprep.llm.minhash_dedup import minhash_components
 from simprep.llm.piece_encoding import decode_pieces, encode_pieces
 from simprep.llm.quantised_search import quantised_search
 from simprep.llm.secret_scan import scan_secrets
@@ -50,6 +52,17 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_components(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
 
 
+def overlapping_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sets of 2-word shingles have a Jaccard similarity of 0.8 or more."""
+    return minhash_components(read_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, at each step of each of their orders."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_orders(text_failures(documents, labels), TEXT_FILTERS)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: fixed patterns, and tokens that pass as random."""
     return scan_secrets(read_table(spark, data_dir, "documents"), false_discoveries=0.05)
