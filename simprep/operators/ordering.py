@@ -23,12 +23,12 @@ def global_row_number(
     table is range-partitioned on the sort key, so each slice holds a contiguous run of
     it; rows are numbered inside their slice, and each slice adds the row count of all
     earlier slices of its group. The slices are stored once: their boundaries come from a
-    sample, and rows and offsets must see the same ones. The offsets table has one row per
-    (slice, group), so its size is bounded by ``num_slices`` times the number of groups and
-    it is broadcast.
+    sample, and rows and offsets must see the same ones. Only a group that began in an earlier
+    slice has an offset, and a slice starts with at most one such group. The offsets are
+    therefore never more than the slices and are broadcast.
 
-    ``group_by`` is meant for a handful of large groups (such as data splits). The sort
-    key must be unique within a group for the numbering to be reproducible.
+    The columns in ``group_by`` must not be null. The sort key must be unique within a group
+    for the numbering to be reproducible.
     """
     slices = num_slices or shuffle_partitions(df.sparkSession)
     group_cols = list(group_by)
@@ -45,10 +45,10 @@ def global_row_number(
         else Window.orderBy("_slice")
     ).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_slice", *group_cols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
+        "_slice", *group_cols, F.sum("_size").over(before).alias("_offset")
+    ).where(F.col("_offset") > 0)
     return (
-        numbered.join(F.broadcast(offsets), ["_slice", *group_cols])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        numbered.join(F.broadcast(offsets), ["_slice", *group_cols], "left")
+        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint"))
         .drop("_slice", "_local", "_offset")
     )
