@@ -36,8 +36,6 @@ MISSED = 1e-7
 BLOCK = 4_096
 #: Rows that travel to Python together, about.
 GROUP_ROWS = 2_048
-#: Words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 500_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -47,32 +45,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Shingler:
-    """Hashes the distinct word shingles of texts; remembers the hashes of words."""
+def shingle_hashes(text: str | None, width: int) -> np.ndarray:
+    """Ascending 64-bit hashes of the distinct shingles of ``width`` words.
 
-    def __init__(self, width: int) -> None:
-        self.width = width
-        self.known: dict[bytes, int] = {}
-
-    def hashes(self, text: str | None) -> np.ndarray:
-        """Ascending 64-bit hashes of the distinct shingles.
-
-        Only A to Z are lower-cased and words end at ASCII white space. A text with fewer
-        words than a shingle is one shingle; without words there is none.
-        """
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        for word in set(words) - self.known.keys():
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        of_word = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        width = min(self.width, len(words))
-        mixed = np.full(len(words) - width + 1, width, np.uint64)
-        for at in range(width):
-            mixed = _mixed(mixed * np.uint64(0x9E3779B97F4A7C15) + of_word[at : at + len(mixed)])
-        return np.unique(mixed)
+    Only A to Z are lower-cased and words end at ASCII white space. A text with fewer words than
+    a shingle is one shingle; without words there is none.
+    """
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not words:
+        return np.empty(0, np.uint64)
+    of_word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    width = min(width, len(words))
+    mixed = np.full(len(words) - width + 1, width, np.uint64)
+    for at in range(width):
+        mixed = _mixed(mixed * np.uint64(0x9E3779B97F4A7C15) + of_word[at : at + len(mixed)])
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def least_shared(sketch: int, percent: int, missed: float = MISSED) -> int:
@@ -173,9 +161,8 @@ def shingle_sketches(documents: DataFrame, shingle_words: int, id_col: str, text
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(shingle_words)
         for batch in batches:
-            sets = [shingler.hashes(t.as_py()) for t in batch.column("text")]
+            sets = [shingle_hashes(t.as_py(), shingle_words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
@@ -266,10 +253,10 @@ def similar_set_links(sets: DataFrame, documents: DataFrame, shingle_words: int,
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(shingle_words)
         for batch in batches:
-            found = [shingler.hashes(t.as_py()) for t in batch.column("text")]
-            same = [xxhash.xxh3_128_digest(s.tobytes()) == k.as_py() for s, k in zip(found, batch.column("key"), strict=True)]
+            found = [shingle_hashes(t.as_py(), shingle_words) for t in batch.column("text")]
+            keys = batch.column("key").to_pylist()
+            same = [xxhash.xxh3_128_digest(s.tobytes()) == key for s, key in zip(found, keys, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
                 names=["set", "hashes"],
