@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # An invoice number is 1 to 18 ASCII digits; anything else (a "C" cancellation prefix,
 # a header word, null) is not a readable id. Eighteen digits always fit in a bigint.
 RECORD_ID_PATTERN = r"^[0-9]{1,18}\z"
-YEAR_PATTERN = r"^[0-9]+\z"
+# The year is the third "/"-separated field of the text before the first space.
+YEAR_PATTERN = r"^[^ /]*/[^ /]*/([0-9]+)(?=[ /]|\z)"
 
 
 def record_id(text: Column) -> Column:
@@ -19,20 +20,13 @@ def record_id(text: Column) -> Column:
     return F.when(text.rlike(RECORD_ID_PATTERN), text.cast("bigint"))
 
 
-def year_field(date_text: Column) -> Column:
-    """The third ``/``-separated field of the text before the first space."""
-    day_part = F.split_part(date_text, F.lit(" "), F.lit(1))
-    return F.split_part(day_part, F.lit("/"), F.lit(3))
-
-
 def parse_year(date_text: Column) -> Column:
     """The invoice year as written, or null when that field is missing or not digits.
 
     Day, month and century are not checked: ``13/1/2010  9:26:00 AM`` gives 2010 and
     ``5/1/09 13:25`` gives 9. An ISO date or a header word gives null.
     """
-    field = year_field(date_text)
-    return F.when(field.rlike(YEAR_PATTERN), field.try_cast("int"))
+    return F.regexp_extract(date_text, YEAR_PATTERN, 1).try_cast("int")
 
 
 def present_item(item: Column) -> Column:

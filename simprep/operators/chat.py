@@ -12,7 +12,7 @@ from simprep.functions.chat import (
     flatten_content,
     render_chat as render_expr,
 )
-from simprep.operators.similarity import similarity_join
+from simprep.operators.similarity import earliest_similar, similar_classes
 
 
 def unrenderable_reason() -> Column:
@@ -78,11 +78,8 @@ def near_duplicate_examples(
         .select(F.col("example_id").alias("id"), F.array_sort(F.array_distinct(shingles)).alias("items"))
         .withColumn("n", F.size("items"))
     )
-    return (
-        similarity_join(sets, tau, group_col=None)
-        .groupBy(F.col("id2").alias("example_id"))
-        .agg(F.min(F.struct("id1", "sim")).alias("first"))
-        .select("example_id", F.col("first.id1").alias("duplicate_of"), F.col("first.sim").alias("sim"))
+    return earliest_similar(similar_classes(sets, tau, group_col=None)).select(
+        F.col("id").alias("example_id"), F.col("earliest").alias("duplicate_of"), "sim"
     )
 
 

@@ -3,26 +3,27 @@
 Plan of ``similarity_join``:
 
 1. Count the baskets holding each item and rank items rarest first (``baskets``).
-2. Encode every basket as its ascending item ranks, so rare items come first.
-3. Index only each basket's prefix: a pair reaching the threshold always shares an item
-   within both prefixes (``prefix_postings``).
-4. Equi-join postings on the shared item. The cross-group, id order, length and
-   positional filters are join conditions, and a pair is emitted only at its first
-   shared prefix item, so every basket pair appears at most once without a dedup
-   shuffle (``candidate_pairs``).
-5. Score candidates on their full sets, keep ``sim >= tau`` and keep the best score per
-   id pair (an id can have baskets in several groups).
-
-Equal baskets are joined once: steps 3 to 5 run on the distinct sets, and the pairs of sets
-are then given their baskets, with the conditions on ids and groups.
-
-Items shared by a great many prefixes would put one long posting list into one task;
-those tokens are salted: the left side is split over several salts and the right side
-is copied to each, so the list's pairs spread over several tasks (``hot_tokens``).
+2. Encode every basket as its ascending item ranks, so rare items come first, and keep each
+   distinct set once.
+3. Index only each set's prefix: a pair reaching the threshold always shares an item
+   within both prefixes (``prefix_postings``). Postings are narrow; they carry no items.
+4. Equi-join postings on the shared item. The length and positional filters and a bound from
+   64-bit signatures are join conditions (``candidate_pairs``).
+5. Fetch the two sets of each distinct candidate, score them and keep ``sim >= tau``.
+6. Ids with the same baskets form a class. Pairs of sets become pairs of classes with their best
+   score (``similar_classes``), and only a caller who wants pairs of ids expands them.
+
+An item shared by a great many prefixes would put one long posting list into one task. Both
+sides of such a list are cut into pieces, and every left piece meets every right piece in a cell
+of its own (``long_lists``). Copies then grow with the root of the number of tasks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,6 @@ from simprep.functions.setsim import (
     token_bitmap,
     index_prefix_length,
     jaccard,
-    min_overlap,
     prefix_length,
     required_overlap,
     sizes_compatible,
@@ -42,8 +42,10 @@ from simprep.functions.setsim import (
 from simprep.operators.baskets import encode_baskets, item_frequencies, rank_items
 from simprep.session import shuffle_partitions, stage_table
 
-# A token is hot once it has more than a task's share of all postings over this number.
-HOT_SHARES = 16
+# Cells per task that would hold all comparisons if every posting list were cut evenly.
+CELLS_PER_TASK = 2
+# Ids of one class that are expanded together.
+ID_BLOCK = 512
 
 
 def _keys(id_col: str, group_col: str | None) -> list[str]:
@@ -55,41 +57,38 @@ def prefix_postings(
     tau: float,
     id_col: str = "id",
     group_col: str | None = "year",
-    keep_tokens: bool = True,
     index_side: bool = False,
 ) -> DataFrame:
-    """One row per basket and prefix position: ``pos`` (0-based) and ``token``.
+    """One narrow row per basket and prefix position: ``pos`` (0-based) and ``token``.
 
     The prefix holds the ``prefix_length`` rarest tokens, or the shorter
-    ``index_prefix_length`` with ``index_side`` (for the smaller set of each pair). With
-    ``keep_tokens`` every row carries the basket's full token list, which the join uses
-    to verify candidates without joining the sets back in.
+    ``index_prefix_length`` with ``index_side`` (for the smaller set of each pair). Rows carry
+    the size ``n`` and the signature ``sig_a`` if there is one.
     """
     p, q = tau_fraction(tau)
-    keys = _keys(id_col, group_col)
-    carried = ["tokens"] if keep_tokens else []
-    carried += [c for c in ("sig_a",) if keep_tokens and c in encoded.columns]
+    carried = ["n", *[c for c in ("sig_a",) if c in encoded.columns]]
     length = (index_prefix_length if index_side else prefix_length)(F.col("n"), p, q)
     return encoded.select(
-        *keys,
-        "n",
+        *_keys(id_col, group_col),
         *carried,
         F.posexplode(F.slice("tokens", F.lit(1), length)).alias("pos", "token"),
     )
 
 
-def hot_tokens(postings: DataFrame, hot_rows: int | None = None) -> DataFrame:
-    """``token, salts`` for tokens with more than ``hot_rows`` postings.
+def long_lists(postings: DataFrame, side: int | None = None) -> DataFrame:
+    """``token, pieces`` for tokens with more than ``side`` postings.
 
-    By default the bound is a fixed part of all postings per task, so a hot token is split
-    into as many salts as its posting list needs at any size, and there are never more than
-    ``HOT_SHARES`` hot tokens per task: the table can be broadcast.
+    Comparing a list with itself costs the square of its length. By default ``side`` is the
+    length whose square is an even share of that cost over all cells, so there are never more
+    long lists than cells, and the table can be broadcast.
     """
-    if hot_rows is None:
-        hot_rows = max(1, postings.count() // (HOT_SHARES * shuffle_partitions(postings.sparkSession)))
-    counts = postings.groupBy("token").agg(F.count(F.lit(1)).alias("postings"))
-    return counts.where(F.col("postings") > hot_rows).select(
-        "token", F.ceil(F.col("postings") / F.lit(hot_rows)).cast("int").alias("salts")
+    lengths = postings.groupBy("token").agg(F.count(F.lit(1)).alias("length"))
+    if side is None:
+        cost = lengths.agg(F.sum(F.col("length").cast("double") ** 2)).first()[0] or 0.0
+        cells = CELLS_PER_TASK * shuffle_partitions(postings.sparkSession)
+        side = max(1, math.ceil(math.sqrt(cost / cells)))
+    return lengths.where(F.col("length") > side).select(
+        "token", F.ceil(F.col("length") / F.lit(side)).cast("int").alias("pieces")
     )
 
 
@@ -108,7 +107,6 @@ def pair_conditions(
     cross_group: bool = True,
     length_filter: bool = True,
     position_filter: bool = True,
-    verify: bool = False,
     smaller_first: bool = False,
     ordered: bool = True,
     bitmaps: bool = False,
@@ -120,19 +118,10 @@ def pair_conditions(
       with ``ordered=False`` any two different ids (both orientations) are kept;
     * length filter: sizes close enough to reach the threshold;
     * positional filter: enough items left from the shared one on;
-    * first shared prefix item only: no earlier token of one prefix is in the other;
-    * with ``verify``, the exact test ``sim >= tau`` on the full sets, preceded with
-      ``bitmaps`` by the signature bound (column ``sig_a``; see ``with_bitmaps``),
-      which rejects most failing pairs without building a set.
-
-    The condition is kept short on purpose: a generated method past the JIT's size
-    limit runs interpreted, many times slower.
-
-    The positional test can only get stricter at later shared items, so checking it at
-    the first shared item loses nothing. Conjuncts are ordered cheapest first, so the
-    set intersection runs only for pairs that pass every integer test. (A filter on
-    ``sim`` placed above the join would be pushed into this condition ahead of the cheap
-    tests; that is why the threshold lives here.)
+    * ``bitmaps``: enough common bits in the signatures (column ``sig_a``; see
+      ``with_bitmaps``).
+
+    A pair is kept if it passes at any of its shared prefix items.
     """
     p, q = tau_fraction(tau)
     c = F.col
@@ -157,15 +146,9 @@ def pair_conditions(
         cond = cond & (
             F.least(n1 - c("pos1"), n2 - c("pos2")) >= required_overlap(n1, n2, p, q)
         )
-    earlier_shared = F.arrays_overlap(
-        F.slice("tokens1", F.lit(1), c("pos1")), F.slice("tokens2", F.lit(1), c("pos2"))
-    )
-    cond = cond & ~earlier_shared
-    if verify:
-        if bitmaps:
-            bound = bitmap_overlap_bound(c("sig_a1"), c("sig_a2"), n1, n2)
-            cond = cond & (bound >= required_overlap(n1, n2, p, q))
-        cond = cond & (overlap_of(c("tokens1"), c("tokens2")) >= min_overlap(n1, n2, tau))
+    if bitmaps:
+        bound = bitmap_overlap_bound(c("sig_a1"), c("sig_a2"), n1, n2)
+        cond = cond & (bound >= required_overlap(n1, n2, p, q))
     return cond
 
 
@@ -174,19 +157,17 @@ def candidate_pairs(
     tau: float,
     id_col: str = "id",
     group_col: str | None = "year",
-    hot: DataFrame | None = None,
+    long: DataFrame | None = None,
     cross_group: bool = True,
     length_filter: bool = True,
     position_filter: bool = True,
-    verify: bool = False,
     index_postings: DataFrame | None = None,
     bitmaps: bool = False,
 ) -> DataFrame:
     """Basket pairs sharing a prefix token and passing the filters, once per pair.
 
-    Columns are those of the postings with suffix ``1`` (smaller id) and ``2``.
-    ``hot`` (from ``hot_tokens``) lists tokens to salt; it must be small, as it is
-    broadcast to both sides. ``verify`` keeps only pairs reaching ``tau`` exactly.
+    Columns are the keys and ``n`` with suffix ``1`` (smaller id) and ``2``. ``long`` (from
+    ``long_lists``) names the tokens whose lists are cut.
 
     With ``index_postings`` (short prefixes, see ``prefix_postings(index_side=True)``)
     the smaller set of each pair joins through its short prefix and the larger through
@@ -195,76 +176,78 @@ def candidate_pairs(
     smaller_first = index_postings is not None
     left = index_postings if smaller_first else postings
     cond = pair_conditions(
-        tau, id_col, group_col, cross_group, length_filter, position_filter, verify,
-        smaller_first, bitmaps=bitmaps,
+        tau, id_col, group_col, cross_group, length_filter, position_filter, smaller_first,
+        bitmaps=bitmaps,
     )
-    joined = salted_self_join(left, postings, cond, id_col, group_col, hot)
+    columns = [f"{c}{k}" for k in (1, 2) for c in (*_keys(id_col, group_col), "n")]
+    joined = grid_self_join(left, postings, cond, id_col, group_col, long).select(*columns)
     if smaller_first:
         joined = _orient_sides(joined, id_col)
-    return joined
+    return joined.distinct()
 
 
-def salted_self_join(
+def grid_self_join(
     left: DataFrame,
     right: DataFrame,
     condition: Column,
     id_col: str = "id",
     group_col: str | None = "year",
-    hot: DataFrame | None = None,
+    long: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` (suffix ``1``) to ``right`` (suffix ``2``) on ``token`` and ``condition``.
 
-    Without ``hot`` this is a plain equi-join. With it, each hot token's left rows are
-    spread over its ``salts`` by a hash of the row key and its right rows are copied to
-    every salt, so one long posting list is joined by several tasks; every pair still
-    meets exactly once.
+    Without ``long`` this is a plain equi-join. With it, both sides of a long posting list are
+    cut into ``pieces`` by a hash of the row key. A left row is copied to the cells of its row
+    of the grid and a right row to those of its column, so every pair meets exactly once.
     """
-    if hot is not None:
-        salts = F.coalesce(F.col("salts"), F.lit(1))
-        keyed = [F.col(k) for k in _keys(id_col, group_col)]
-        left = (
-            left.join(F.broadcast(hot), "token", "left")
-            .withColumn("salt", F.pmod(F.xxhash64(*keyed), salts.cast("bigint")).cast("int"))
-            .drop("salts")
-        )
-        right = (
-            right.join(F.broadcast(hot), "token", "left")
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - F.lit(1))))
-            .drop("salts")
-        )
-    a, b = _side(left, "1"), _side(right, "2")
-    keys1, keys2 = ["token1"], ["token2"]
-    if hot is not None:
-        keys1.append("salt1")
-        keys2.append("salt2")
+    keys = ["token"]
+    if long is not None:
+        keys.append("cell")
+        own = F.pmod(F.xxhash64(*_keys(id_col, group_col)), F.col("pieces")).cast("int")
+        other = F.explode(F.sequence(F.lit(0), F.col("pieces") - F.lit(1)))
+
+        def spread(side: DataFrame, cell: Column) -> DataFrame:
+            cut = side.join(F.broadcast(long), "token", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+            return (
+                cut.withColumn("own", own)
+                .withColumn("other", other)
+                .withColumn("cell", cell)
+                .drop("own", "other", "pieces")
+            )
+
+        left = spread(left, F.col("own") * F.col("pieces") + F.col("other"))
+        right = spread(right, F.col("other") * F.col("pieces") + F.col("own"))
     # The join's work grows with the square of a posting list, not with its input
     # size, so its partition count is fixed here rather than left to adaptive
     # coalescing, which would shrink a small input to a few tasks.
     parts = shuffle_partitions(left.sparkSession)
-    a = a.repartition(parts, *keys1)
-    b = b.repartition(parts, *keys2)
-    on = F.col("token1") == F.col("token2")
-    if hot is not None:
-        on = on & (F.col("salt1") == F.col("salt2"))
-    joined = a.join(b, on & condition, "inner")
-    return joined.drop(*[c for c in joined.columns if c.startswith("salt")])
+    a = _side(left, "1").repartition(parts, *[f"{k}1" for k in keys])
+    b = _side(right, "2").repartition(parts, *[f"{k}2" for k in keys])
+    for key in keys:
+        condition = (F.col(f"{key}1") == F.col(f"{key}2")) & condition
+    return a.join(b, condition, "inner").drop("cell1", "cell2")
 
 
 def _orient_sides(pairs: DataFrame, id_col: str) -> DataFrame:
     """Swap every ``*1``/``*2`` column pair where ``id1 > id2``."""
     swap = F.col(f"{id_col}1") > F.col(f"{id_col}2")
-    bases = [c[:-1] for c in pairs.columns if c.endswith("1") and f"{c[:-1]}2" in pairs.columns]
     out = []
     for c in pairs.columns:
-        base, side = c[:-1], c[-1:]
-        if base in bases:
-            other = f"{base}{'2' if side == '1' else '1'}"
-            out.append(F.when(swap, F.col(other)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
+        other = f"{c[:-1]}{'2' if c.endswith('1') else '1'}"
+        out.append(F.when(swap, F.col(other)).otherwise(F.col(c)).alias(c))
     return pairs.select(*out)
 
 
+def fetch_tokens(
+    pairs: DataFrame, encoded: DataFrame, id_col: str = "id", group_col: str | None = "year"
+) -> DataFrame:
+    """Add ``tokens1`` and ``tokens2``, the complete sets of each candidate pair."""
+    keys = _keys(id_col, group_col)
+    for k in ("1", "2"):
+        pairs = pairs.join(_side(encoded.select(*keys, "tokens"), k), [f"{key}{k}" for key in keys])
+    return pairs
+
+
 def score_pairs(candidates: DataFrame) -> DataFrame:
     """Add ``overlap``, ``union_size`` and ``sim`` from the two full token lists."""
     overlap = overlap_of(F.col("tokens1"), F.col("tokens2"))
@@ -317,20 +300,20 @@ def similar_basket_pairs(
     tau: float,
     id_col: str = "id",
     group_col: str | None = "year",
-    hot_rows: int | None = None,
+    side: int | None = None,
 ) -> DataFrame:
     """Scored basket pairs at or above ``tau``, one row per basket pair."""
     tau = check_tau(tau)
     if "sig_a" not in encoded.columns:
         encoded = with_bitmaps(encoded, by_value=isinstance(encoded.schema["tokens"].dataType.elementType, (T.LongType, T.IntegerType)))
     postings = prefix_postings(encoded, tau, id_col, group_col)
-    index = prefix_postings(encoded, tau, id_col, group_col, index_side=True)
-    hot = hot_tokens(postings, hot_rows=hot_rows)
     candidates = candidate_pairs(
-        postings, tau, id_col, group_col, hot=hot, verify=True, index_postings=index,
+        postings, tau, id_col, group_col,
+        long=long_lists(postings, side),
+        index_postings=prefix_postings(encoded, tau, id_col, group_col, index_side=True),
         bitmaps=True,
     )
-    pairs = score_pairs(candidates)
+    pairs = filter_threshold(score_pairs(fetch_tokens(candidates, encoded, id_col, group_col)), tau)
     if tau > 1:
         pairs = pairs.where(F.lit(False))
     return pairs
@@ -363,59 +346,170 @@ def encode_for_join(
     return encoded
 
 
-def similarity_join(
+@dataclass
+class SimilarClasses:
+    """Ids with the same baskets as classes, and the pairs of classes that reach a threshold.
+
+    ``members`` has ``class, id``; ``classes`` has ``class, ids`` (their number) and ``first``
+    (the smallest); ``pairs`` has ``class1 <= class2`` and ``sim``, the best score of any two of
+    their ids. A class is paired with itself if it has several ids and they are similar.
+    """
+
+    members: DataFrame
+    classes: DataFrame
+    pairs: DataFrame
+
+
+def similar_classes(
     baskets: DataFrame,
     tau: float,
     id_col: str = "id",
     group_col: str | None = "year",
     stage: bool = True,
-    hot_rows: int | None = None,
-) -> DataFrame:
-    """Every id pair ``id1 < id2`` with baskets in different groups at Jaccard >= tau.
-
-    ``sim`` is the best score over the pair's cross-group basket pairs. With
-    ``group_col=None`` baskets are keyed by id alone and any two ids may pair. Empty
-    baskets match nothing; ``tau`` above 1 gives no rows; ``tau <= 0`` is rejected.
-    """
+    side: int | None = None,
+) -> SimilarClasses:
+    """The result of ``similarity_join`` by classes of ids, without listing pairs of ids."""
     tau = check_tau(tau)
     encoded = encode_for_join(baskets, id_col, group_col, stage)
     sets = stage_table(
-        encoded.groupBy("tokens", "n", "sig_a")
-        .agg(F.count(F.lit(1)).alias("members"))
-        .withColumn("set", F.monotonically_increasing_id()),
+        encoded.groupBy("tokens", "n", "sig_a").agg(F.count(F.lit(1)).alias("baskets")).withColumn("set", F.monotonically_increasing_id()),
         "distinct-sets",
     )
-    pairs = similar_basket_pairs(sets, tau, "set", None, hot_rows).select("set1", "set2", "sim")
-    members = encoded.join(sets.select("tokens", "set"), "tokens")
-    return expand_set_pairs(pairs, sets, members, tau, id_col, group_col)
+    pairs = similar_basket_pairs(sets, tau, "set", None, side).select("set1", "set2", "sim")
+    return classes_of_sets(pairs, encoded.join(sets.select("tokens", "set"), "tokens"), tau, id_col, group_col)
+
+
+def classes_of_sets(
+    pairs: DataFrame, baskets: DataFrame, tau: float, id_col: str = "id", group_col: str | None = "year"
+) -> SimilarClasses:
+    """Turn similar pairs of distinct sets into similar classes of ids.
+
+    ``pairs`` has each ``set1, set2, sim`` once and ``baskets`` the ``set`` of each basket.
+    Baskets with the same set pair at 1.0.
+    """
+    group = F.col(group_col) if group_col else F.lit(0)
+    profiles = stage_table(
+        baskets.groupBy(F.col(id_col).alias("id")).agg(
+            F.array_sort(F.collect_list(F.struct(group.alias("group"), F.col("set")))).alias("profile")
+        ),
+        "id-profiles",
+    )
+    classes = stage_table(
+        profiles.groupBy("profile")
+        .agg(F.count(F.lit(1)).alias("ids"), F.min("id").alias("first"))
+        .withColumn("class", F.monotonically_increasing_id()),
+        "id-classes",
+    )
+    held = classes.select("class", "ids", F.inline("profile"))
+    same = held.select(F.col("set").alias("set1"), F.col("set").alias("set2"), F.lit(1.0).alias("sim")).distinct()
+    c1, c2 = F.col("class1"), F.col("class2")
+    cond = (c1 != c2) | (F.col("ids1") > 1)
+    if group_col:
+        cond = cond & (F.col("group1") != F.col("group2"))
+    found = (
+        pairs.union(same.where(F.lit(tau <= 1)))
+        .join(_side(held, "1"), "set1")
+        .join(_side(held, "2"), "set2")
+        .where(cond)
+        .groupBy(F.least(c1, c2).alias("class1"), F.greatest(c1, c2).alias("class2"))
+        .agg(F.max("sim").alias("sim"))
+    )
+    members = profiles.join(classes.select("profile", "class"), "profile").select("class", "id")
+    return SimilarClasses(members, classes.select("class", "ids", "first"), found)
 
 
-def expand_set_pairs(
-    pairs: DataFrame,
-    sets: DataFrame,
-    members: DataFrame,
+def similarity_join(
+    baskets: DataFrame,
     tau: float,
     id_col: str = "id",
     group_col: str | None = "year",
+    stage: bool = True,
+    side: int | None = None,
 ) -> DataFrame:
-    """Turn similar pairs of distinct sets into id pairs with their best score.
+    """Every id pair ``id1 < id2`` with baskets in different groups at Jaccard >= tau.
+
+    ``sim`` is the best score over the pair's cross-group basket pairs. With
+    ``group_col=None`` baskets are keyed by id alone and any two ids may pair. Empty
+    baskets match nothing; ``tau`` above 1 gives no rows; ``tau <= 0`` is rejected.
+    """
+    return expand_classes(similar_classes(baskets, tau, id_col, group_col, stage, side), id_col)
+
+
+def expand_classes(similar: SimilarClasses, id_col: str = "id") -> DataFrame:
+    """All pairs of ids of the similar classes, each once.
 
-    ``pairs`` has each ``set1, set2, sim`` once, ``sets`` the number of ``members`` per
-    ``set``, and ``members`` the ``set`` of each basket. Baskets with the same set pair at 1.0.
+    The ids of a large class are gathered in blocks, and every two blocks are expanded by
+    themselves, so a very common basket is spread over many tasks.
     """
-    same = sets.where((F.col("members") > 1) & F.lit(tau <= 1)).select(
-        F.col("set").alias("set1"), F.col("set").alias("set2"), F.lit(1.0).alias("sim")
+    blocks = F.ceil(F.col("ids") / F.lit(ID_BLOCK)).cast("int")
+    sizes = similar.classes.select("class", blocks.alias("blocks"))
+    gathered = (
+        similar.members.join(sizes, "class")
+        .groupBy("class", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+        .agg(F.collect_list("id").alias("ids"))
     )
-    members = members.select("set", *_keys(id_col, group_col))
-    i1, i2 = F.col(f"{id_col}1"), F.col(f"{id_col}2")
-    different = (i1 < i2) | ((i1 > i2) & (F.col("set1") != F.col("set2")))
-    if group_col:
-        different = different & (F.col(f"{group_col}1") != F.col(f"{group_col}2"))
-    found = (
-        pairs.union(same)
-        .join(_side(members, "1"), "set1")
-        .join(_side(members, "2"), "set2")
-        .where(different)
+    large = sizes.where(F.col("blocks") > 1)
+    pairs = similar.pairs
+    for k in ("1", "2"):
+        count = F.coalesce(f"blocks{k}", F.lit(1))
+        pairs = pairs.join(_side(large, k), f"class{k}", "left").withColumn(
+            f"block{k}", F.explode(F.sequence(F.lit(0), count - 1))
+        )
+    parts = shuffle_partitions(similar.pairs.sparkSession)
+    i1, i2 = F.col("i1"), F.col("i2")
+    return (
+        pairs.select("class1", "block1", "class2", "block2", "sim")
+        .join(_side(gathered, "1"), ["class1", "block1"])
+        .repartition(parts, "class2", "block2")
+        .join(_side(gathered, "2").repartition(parts, "class2", "block2"), ["class2", "block2"])
+        .select("class1", "class2", "sim", "ids2", F.explode("ids1").alias("i1"))
+        .select("class1", "class2", "sim", "i1", F.explode("ids2").alias("i2"))
+        .where((F.col("class1") != F.col("class2")) | (i1 < i2))
         .select(F.least(i1, i2).alias(f"{id_col}1"), F.greatest(i1, i2).alias(f"{id_col}2"), "sim")
     )
-    return dedup_pairs(found, id_col)
+
+
+def count_pairs(similar: SimilarClasses, thresholds: Sequence[float]) -> DataFrame:
+    """``tau, n_pairs``: pairs of ids that reach each threshold, counted from class sizes."""
+    sizes = similar.classes.select("class", "ids")
+    pairs = similar.pairs.join(_side(sizes, "1"), "class1").join(_side(sizes, "2"), "class2")
+    ids1, ids2 = F.col("ids1"), F.col("ids2")
+    number = F.when(F.col("class1") == F.col("class2"), F.shiftright(ids1 * (ids1 - 1), 1)).otherwise(ids1 * ids2)
+    reached = [
+        F.struct(F.lit(float(t)).alias("tau"), F.coalesce(F.sum(F.when(F.col("sim") >= t, number)), F.lit(0)).alias("n_pairs"))
+        for t in thresholds
+    ]
+    return pairs.agg(F.array(*reached).alias("rows")).select(F.inline("rows"))
+
+
+def cluster_links(similar: SimilarClasses) -> DataFrame:
+    """``id1, id2``: links that join exactly the ids that similar pairs join.
+
+    Every id of a class is similar to every id of a partner class. So each pair of classes
+    needs one link, and each id one to the smallest of its class.
+    """
+    firsts = similar.classes.select("class", "first")
+    pairs = similar.pairs.join(_side(firsts, "1"), "class1").join(_side(firsts, "2"), "class2")
+    linked = pairs.select(F.explode(F.array("class1", "class2")).alias("class")).distinct()
+    within = similar.members.join(linked, "class").join(firsts, "class")
+    return pairs.select(F.col("first1").alias("id1"), F.col("first2").alias("id2")).union(within.select("first", "id"))
+
+
+def earliest_similar(similar: SimilarClasses) -> DataFrame:
+    """``id, earliest, sim``: for each id the smallest id below it that it is similar to."""
+    firsts = similar.classes.select("class", "first")
+    one, two = F.col("class1"), F.col("class2")
+    both = F.array(
+        F.struct(one.alias("class"), two.alias("partner"), "sim"), F.struct(two.alias("class"), one.alias("partner"), "sim")
+    )
+    sides = similar.pairs.select(F.inline(both)).join(firsts.withColumnRenamed("class", "partner"), "partner")
+    found = F.struct(F.col("first").alias("id"), "sim")
+    own = F.col("class") == F.col("partner")
+    best = sides.groupBy("class").agg(F.min(F.when(own, found)).alias("own"), F.min(F.when(~own, found)).alias("other"))
+    inside = F.when(F.col("own.id") != F.col("id"), F.col("own"))
+    return (
+        similar.members.join(best, "class")
+        .select("id", F.least(inside, "other").alias("found"))
+        .where(F.col("found.id") < F.col("id"))
+        .select("id", F.col("found.id").alias("earliest"), "found.sim")
+    )

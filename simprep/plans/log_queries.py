@@ -139,11 +139,15 @@ def required_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _symmetric_candidates(
     spark: SparkSession, data_dir: str, length_filter: bool = True, position_filter: bool = True
 ) -> DataFrame:
-    postings = S.prefix_postings(encoded_baskets(spark, data_dir), TAU)
+    return _candidates(encoded_baskets(spark, data_dir), length_filter, position_filter)
+
+
+def _candidates(encoded: DataFrame, length_filter: bool = True, position_filter: bool = True) -> DataFrame:
+    postings = S.prefix_postings(encoded, TAU)
     return S.candidate_pairs(
         postings,
         TAU,
-        hot=S.hot_tokens(postings),
+        long=S.long_lists(postings),
         length_filter=length_filter,
         position_filter=position_filter,
     )
@@ -172,7 +176,8 @@ def position_filtered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate pair with its overlap, union size and Jaccard score."""
-    return S.score_pairs(_symmetric_candidates(spark, data_dir)).select(
+    encoded = encoded_baskets(spark, data_dir)
+    return S.score_pairs(S.fetch_tokens(_candidates(encoded), encoded)).select(
         "year1", "id1", "year2", "id2", "overlap", "union_size", "sim"
     )
 
@@ -248,20 +253,7 @@ def pair_counts_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     join at 0.3 answers every higher threshold.
     """
     thresholds = [0.3, 0.5, 0.8, 1.0]
-    pairs = S.similarity_join(log_baskets(spark, data_dir), min(thresholds))
-    counts = pairs.agg(
-        *[F.count(F.when(F.col("sim") >= F.lit(t), 1)).alias(f"t{i}") for i, t in enumerate(thresholds)]
-    )
-    return counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(t).alias("tau"), F.col(f"t{i}").alias("n_pairs"))
-                    for i, t in enumerate(thresholds)
-                ]
-            )
-        ).alias("row")
-    ).select("row.tau", "row.n_pairs")
+    return S.count_pairs(S.similar_classes(log_baskets(spark, data_dir), min(thresholds)), thresholds)
 
 
 def similar_pairs_with_shared_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,8 +283,8 @@ def similar_pairs_with_shared_items(spark: SparkSession, data_dir: str) -> DataF
 
 def similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of near-repeat invoices: components of the pair graph at 0.8."""
-    pairs = S.similarity_join(log_baskets(spark, data_dir), 0.8)
-    return connected_components(pairs, "id1", "id2")
+    similar = S.similar_classes(log_baskets(spark, data_dir), 0.8)
+    return connected_components(S.cluster_links(similar), "id1", "id2")
 
 
 def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ def test_ranks_encoding_and_prefixes(spark):
 
 
 def test_candidates_of_the_sample_need_three_shared_items(spark):
-    postings = S.prefix_postings(S.encode_for_join(baskets_df(spark, SAMPLE)), 0.5)
-    scored = S.score_pairs(S.candidate_pairs(postings, 0.5)).collect()
+    encoded = S.encode_for_join(baskets_df(spark, SAMPLE))
+    candidates = S.candidate_pairs(S.prefix_postings(encoded, 0.5), 0.5)
+    scored = S.score_pairs(S.fetch_tokens(candidates, encoded)).collect()
     # Invoices 1 and 2 share two of four items, but are of one year.
     assert sorted((r.id1, r.id2, r.overlap, r.union_size, r.sim) for r in scored) == [
         (1, 3, 3, 4, 0.75), (2, 3, 3, 4, 0.75),

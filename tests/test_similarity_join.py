@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from simprep.functions.setsim import index_prefix_length, min_overlap, prefix_length, tau_fraction
 from simprep.operators import similarity as S
+from simprep.operators.components import connected_components
 from tests.helpers import baskets_df, brute_force_pairs, pairs_of
 
 SAMPLE = [
@@ -79,14 +80,47 @@ def test_no_group_pairs_any_ids(spark):
     assert got == {(1, 2): 1.0}
 
 
-def test_hot_token_salting_gives_same_pairs(spark):
-    # one item in every basket: with a tiny hot threshold every token is salted
+def test_cut_lists_give_same_pairs(spark):
+    # one item in every basket: with a tiny side every list is cut into many pieces
     baskets = [(2000 + i % 3, i, ["HOT", f"x{i % 5}", f"y{i % 7}"]) for i in range(60)]
     df = baskets_df(spark, baskets)
-    encoded = S.encode_for_join(df)
-    plain = pairs_of(S.dedup_pairs(S.similar_basket_pairs(encoded, 0.5, hot_rows=10**9)))
-    salted = pairs_of(S.dedup_pairs(S.similar_basket_pairs(encoded, 0.5, hot_rows=2)))
-    assert plain == salted == brute_force_pairs(baskets, 0.5)
+    assert pairs_of(S.similarity_join(df, 0.5, side=10**9)) == brute_force_pairs(baskets, 0.5)
+    assert pairs_of(S.similarity_join(df, 0.5, side=2)) == brute_force_pairs(baskets, 0.5)
+
+
+def test_few_copies_at_many_partitions(spark):
+    """A third of all baskets hold one item; copies grow with the root of 2,000 tasks, not with it."""
+    baskets = spark.range(30_000).select(
+        "id", F.array((F.col("id") % 9_000) + 100, F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") + 10_000)).alias("tokens")
+    )
+    postings = S.prefix_postings(baskets.withColumn("n", F.lit(2)), 0.3, group_col=None)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        pieces = {r.token: r.pieces for r in S.long_lists(postings).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert pieces[1] > 10
+    lengths = postings.groupBy("token").count().collect()
+    copies = sum(r["count"] * pieces.get(r.token, 1) for r in lengths) / postings.count()
+    assert copies < 12
+
+
+def test_equal_baskets_are_expanded_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(S, "ID_BLOCK", 4)
+    baskets = [(2000 + i % 2, i, ["A", "B"]) for i in range(30)] + [(2005, i, ["A", "B", "C"]) for i in range(25, 40)]
+    assert pairs_of(S.similarity_join(baskets_df(spark, baskets), 0.5)) == brute_force_pairs(baskets, 0.5)
+
+
+def test_counts_and_clusters_without_listing_equal_baskets(spark):
+    """100,000 equal baskets over two years form 2.5 billion pairs."""
+    baskets = spark.range(100_000).select(
+        (2010 + F.col("id") % 2).cast("int").alias("year"), "id", F.array(F.lit("A"), F.lit("B")).alias("items"), F.lit(2).alias("n")
+    )
+    similar = S.similar_classes(baskets, 0.8)
+    assert [tuple(r) for r in S.count_pairs(similar, [0.8, 1.0]).collect()] == [(0.8, 2_500_000_000), (1.0, 2_500_000_000)]
+    clusters = connected_components(S.cluster_links(similar)).groupBy("cluster_id").count().collect()
+    assert [tuple(r) for r in clusters] == [(0, 100_000)]
 
 
 def test_result_independent_of_partitioning(spark):
@@ -104,6 +138,15 @@ def test_join_plan_has_no_python_or_cross_product(spark):
         assert banned not in plan
 
 
+def components(links):
+    """The groups of ids that ``links`` join."""
+    groups = set()
+    for link in links:
+        touched = {g for g in groups if g & link}
+        groups = (groups - touched) | {frozenset(link).union(*touched)}
+    return groups
+
+
 basket_lists = st.lists(
     st.tuples(
         st.integers(2000, 2002),
@@ -119,8 +162,16 @@ basket_lists = st.lists(
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(baskets=basket_lists, tau=st.sampled_from([0.2, 0.25, 1 / 3, 0.4, 0.5, 2 / 3, 0.75, 0.8, 1.0]))
 def test_matches_brute_force(spark, baskets, tau):
-    got = pairs_of(S.similarity_join(baskets_df(spark, baskets), tau))
-    assert got == brute_force_pairs(baskets, tau)
+    similar = S.similar_classes(baskets_df(spark, baskets), tau)
+    expected = brute_force_pairs(baskets, tau)
+    assert pairs_of(S.expand_classes(similar)) == expected
+    assert S.count_pairs(similar, [tau]).first().n_pairs == len(expected)
+    earliest = {}
+    for (one, two), sim in expected.items():
+        earliest[two] = min(earliest.get(two, (one, sim)), (one, sim))
+    assert {r.id: (r.earliest, r.sim) for r in S.earliest_similar(similar).collect()} == earliest
+    linked = {frozenset((r.id1, r.id2)) for r in S.cluster_links(similar).collect()} - {frozenset((i,)) for i in range(26)}
+    assert components(linked) == components(map(frozenset, expected))
 
 
 def test_integer_bounds(spark):
