@@ -66,12 +66,15 @@ LENGTH_BANDS = (32, 64)
 #: Steps per factor of ten in which p-values are counted, and the smallest one told apart.
 STEPS, SMALLEST = 20, 1e-20
 REDACTED = "[secret]"
+#: Matches of one text that are gathered together.
+MATCH_BLOCK = 256
 
 
 def _matches(text: Column, regex: str, group: int) -> Column:
     """``array<struct<start, end, value>>`` of all matches; code points, end exclusive.
 
-    The texts between the matches give the positions.
+    The texts between the matches give the positions. An array that grows match by match is
+    copied each time, so matches are gathered in blocks.
     """
     gaps = F.transform(F.split(text, regex, -1), lambda x: F.length(x))
     found = F.regexp_extract_all(text, F.lit(regex), F.lit(0))
@@ -82,7 +85,6 @@ def _matches(text: Column, regex: str, group: int) -> Column:
         lambda gap, m: F.struct(gap.alias("gap"), m["length"].alias("length"), m["value"].alias("value")),
     )
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def add(state: Column, step: Column) -> Column:
         first = state["at"] + step["gap"]
@@ -90,7 +92,62 @@ def _matches(text: Column, regex: str, group: int) -> Column:
         span = F.struct(first.alias("start"), last.alias("end"), step["value"].alias("value"))
         return F.struct(last.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(regex)), F.aggregate(steps, start, add, lambda s: s["spans"])).otherwise(none)
+    def placed(blocks: Column, lengths: Column) -> Column:
+        """The matches of all blocks, each block counted on from the end of those before it."""
+        before = F.transform(lengths, lambda _, k: F.aggregate(F.slice(lengths, F.lit(1), k), F.lit(0), lambda x, y: x + y))
+        return F.flatten(
+            F.zip_with(
+                blocks,
+                before,
+                lambda block, at: F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), add, lambda s: s["spans"]),
+            )
+        )
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda total, step: total + step["gap"] + step["length"])
+
+    spans = _let(
+        _let(steps, _in_blocks),
+        lambda blocks: _let(F.transform(blocks, length), lambda lengths: placed(blocks, lengths)),
+    )
+    return F.when(F.regexp_like(text, F.lit(regex)), spans).otherwise(none)
+
+
+def _in_blocks(values: Column) -> Column:
+    """A non-empty array as an array of arrays."""
+    firsts = F.sequence(F.lit(1), F.size(values), F.lit(MATCH_BLOCK))
+    return F.transform(firsts, lambda i: F.slice(values, i, F.lit(MATCH_BLOCK)))
+
+
+def _without_spans(text: Column, blocks: Column) -> Column:
+    """``text`` with a placeholder for each run of overlapping spans.
+
+    Each block of spans is replaced in its own stretch of the text.
+    """
+    ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+
+    def replaced(block: Column, at: Column, stretch: Column) -> Column:
+        def replace(state: Column, span: Column) -> Column:
+            gap = F.substring(stretch, state["at"] - at + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            joins = (state["at"] > 0) & (span["start"] < state["at"])
+            mark = F.when((span["end"] > state["at"]) & ~joins, F.lit(REDACTED)).otherwise(F.lit(""))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
+
+        return F.aggregate(block, F.struct(at.alias("at"), F.lit("").alias("out")), replace, lambda s: s["out"])
+
+    def pieces(ends: Column) -> Column:
+        before = F.transform(ends, lambda _, k: F.coalesce(F.array_max(F.slice(ends, F.lit(1), k)), F.lit(0)))
+        parts = F.zip_with(
+            blocks,
+            F.zip_with(before, ends, lambda a, b: F.struct(a.alias("at"), b.alias("end"))),
+            lambda block, place: _let(
+                F.substring(text, place["at"] + 1, F.greatest(place["end"] - place["at"], F.lit(0))),
+                lambda stretch: replaced(block, place["at"], stretch),
+            ),
+        )
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return _let(ends, pieces)
 
 
 def _spans_of(text: Column, pattern: Pattern, order: int) -> Column:
@@ -324,17 +381,7 @@ def redact_secrets(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = _with_spans(documents, text, false_discoveries, text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["end"] > state["at"], F.lit(REDACTED)).otherwise(F.lit(""))
-        mark = F.when((state["at"] > 0) & (span["start"] < state["at"]), F.lit("")).otherwise(mark)
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
-
-    cleaned = F.aggregate(
-        "spans", start, replace, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    )
+    cleaned = _let(_in_blocks(F.col("spans")), lambda blocks: _without_spans(F.col("text"), blocks))
     changed = F.size("spans") > 0
     result = found.select("row", F.when(changed, cleaned).alias("cleaned"))
     columns = []

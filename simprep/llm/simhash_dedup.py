@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -97,6 +98,13 @@ def close_groups(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def rooted_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, first, root``: its smallest id, and one fingerprint for its whole component."""
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    roots = close_groups(prints.select("fingerprint").distinct(), max_bits)
+    return firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def simhash_components(
     documents: DataFrame,
     shingle_words: int = 3,
@@ -115,9 +123,7 @@ def simhash_components(
     other. No rows give an empty result.
     """
     prints = stage_table(simhash(documents, shingle_words, id_col, text_col), "fingerprints")
-    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    roots = close_groups(prints.select("fingerprint").distinct(), max_bits)
-    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = rooted_fingerprints(prints, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     members = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
@@ -136,16 +142,47 @@ def keep_one_per_component(
 ) -> DataFrame:
     """``documents`` without near-duplicates: of each component the smallest id stays.
 
-    Rows come back with all their columns. Of rows that repeat an id one stays. Rows with a
-    null id cannot be named as a duplicate and all stay.
+    Rows come back with all their columns. Where rows repeat an id, each is judged by its own
+    text: a row stays if its fingerprint is the one that its component keeps, and of several such
+    rows the one whose text has the smallest hash. Rows with a null id cannot be named as a
+    duplicate and all stay.
+
+    Only ids and fingerprints are compared. Texts are read once more to leave the others out.
     """
+    prints = stage_table(simhash(documents, shingle_words, id_col, text_col), "fingerprints")
+    named = prints.where(F.col("id").isNotNull())
     kept = (
-        simhash_components(documents, shingle_words, max_bits, id_col, text_col)
-        .where(F.col(id_col) == F.col("component_id"))
-        .select(F.col(id_col).alias("_kept"))
-        .distinct()
+        rooted_fingerprints(named, max_bits)
+        .groupBy("root")
+        .agg(F.min(F.struct("first", "fingerprint")).alias("kept"))
+        .select(F.col("kept.first").alias("id"), F.col("kept.fingerprint").alias("fingerprint"), F.lit(1).alias("stays"))
+    )
+    # An id needs a verdict unless it has one row and that row stays.
+    verdicts = stage_table(
+        named.join(kept, ["id", "fingerprint"], "left")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.when(F.col("stays") == 1, F.col("fingerprint"))).alias("stay"))
+        .where((F.col("rows") > 1) | (F.size("stay") == 0))
+        .select(F.col("id").alias("_id"), "stay"),
+        "duplicate-verdicts",
+    )
+    single = documents.join(verdicts.select("_id"), F.col(id_col) == F.col("_id"), "left_anti")
+    repeated = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row")).join(
+        verdicts.where(F.size("stay") > 0), F.col("id") == F.col("_id")
+    )
+    return single.unionByName(_one_of_each(repeated, shingle_words).select("row.*"))
+
+
+def _one_of_each(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Of ``id, text, stay, row`` one row for each id and each fingerprint in its ``stay``."""
+
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t or "", shingle_words) for t in texts], dtype="int64")
+
+    return (
+        rows.withColumn("fingerprint", prints("text"))
+        .where(F.array_contains("stay", F.col("fingerprint")))
+        .groupBy("id", "fingerprint")
+        .agg(F.min_by("row", F.xxhash64("text")).alias("row"))
     )
-    rows = documents.select(F.col(id_col).alias("_id"), F.struct("*").alias("_row"))
-    named = rows.where(F.col("_id").isNotNull()).join(kept, F.col("_id") == F.col("_kept"), "left_semi")
-    one = named.dropDuplicates(["_id"])
-    return one.union(rows.where(F.col("_id").isNull())).select("_row.*")

@@ -59,3 +59,10 @@ def test_odd_rows(spark, odd_documents):
     assert kept.columns == odd_documents.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 5, 6, 7]
     assert simhash_components(odd_documents.limit(0)).count() == 0
+
+
+def test_repeated_id_keeps_its_unique_text(spark):
+    rows = [(3, "one text for two ids"), (5, "one text for two ids"), (5, "another text that nobody else has")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    assert sorted(tuple(r) for r in keep_one_per_component(docs).collect()) == [rows[0], rows[2]]
+    assert keep_one_per_component(docs.limit(0)).count() == 0
