@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simprep.operators.components import connected_components
@@ -36,6 +36,9 @@ MISSED = 1e-7
 BLOCK = 4_096
 #: Rows that travel to Python together, about.
 GROUP_ROWS = 2_048
+#: Most bits of the bitmap of wanted ids, and the bits that Spark gathers in one value.
+BITMAP = 1 << 27
+BITMAP_PART = 1 << 15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -79,9 +82,9 @@ def union_estimate(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.
     Sketches are ascending rows, filled up with the largest value. ``union`` is at most the
     length of a sketch; below it, both sets are known completely and the counts are exact.
     """
-    size = len(one)
+    size, filler = len(one), np.iinfo(one.dtype).max
     both = np.sort(np.concatenate([np.broadcast_to(one, others.shape), others], axis=1), axis=1)
-    real = both != np.iinfo(np.uint64).max
+    real = both != filler
     repeated = np.zeros_like(real)
     repeated[:, 1:] = (both[:, 1:] == both[:, :-1]) & real[:, 1:]
     rank = np.cumsum(real & ~repeated, axis=1)
@@ -231,14 +234,13 @@ def similar_set_links(sets: DataFrame, documents: DataFrame, shingle_words: int,
 
     ``sets`` has ``set, key, n, sketch`` and ``first``, an id in ``documents`` (``id, text``).
     """
-    biggest = np.iinfo(np.uint64).max
 
     def estimate(rows: pa.Table) -> pa.Table:
         sizes = rows["n"].to_numpy()
-        sketches = np.full((len(rows), SKETCH), biggest, np.uint64)
+        sketches = np.full((len(rows), SKETCH), np.iinfo(np.uint32).max, np.uint32)
         held = np.minimum(sizes, SKETCH)
-        flat = rows["sketch"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        sketches[np.arange(SKETCH) < held[:, None]] = flat.view(np.uint64)
+        flat = rows["leading"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        sketches[np.arange(SKETCH) < held[:, None]] = flat.view(np.uint32)
         keep = [at[promising(sketches[at], sizes[at], percent)] for at in _by_cell(rows)]
         return rows.take(np.concatenate(keep)).select(["cell", "i", "j", "set"])
 
@@ -252,28 +254,58 @@ def similar_set_links(sets: DataFrame, documents: DataFrame, shingle_words: int,
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_hashes(t.as_py(), shingle_words) for t in batch.column("text")]
-            keys = batch.column("key").to_pylist()
-            same = [xxhash.xxh3_128_digest(s.tobytes()) == key for s, key in zip(found, keys, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
-                names=["set", "hashes"],
-            ).filter(pa.array(same, pa.bool_()))
-
     cells = stage_table(open_cells(sets, percent), "cells")
+    # The leading half of each hash is enough for an estimate.
+    leading = F.transform("sketch", lambda h: F.shiftright(h, 32).cast("int"))
     close = stage_table(
-        _run_cells(cells, sets.select("set", "n", "sketch"), estimate, "cell long, i int, j int, set long"),
+        _run_cells(cells, sets.select("set", "n", leading.alias("leading")), estimate, "cell long, i int, j int, set long"),
         "promising-sets",
     )
-    wanted = close.select("set").distinct().join(sets.select("set", "key", "first"), "set")
-    texts = wanted.join(documents, wanted["first"].eqNullSafe(documents["id"])).select("set", "key", "text")
-    # An id that is repeated with another text brings back a set with another key.
-    full = stage_table(texts.mapInArrow(whole, "set long, hashes array<long>").dropDuplicates(["set"]), "shingle-sets")
+    wanted = stage_table(close.select("set").distinct().join(sets.select("set", "key", "first"), "set"), "wanted-sets")
+    whole = whole_sets(documents, wanted.select("first"), shingle_words)
+    full = stage_table(whole.join(wanted.select("set", "key"), "key").select("set", "hashes"), "shingle-sets")
     return _run_cells(close, full, verify, "a long, b long")
 
 
+def whole_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``key, hashes``: the complete sets of at least the ``documents`` whose id is ``wanted``.
+
+    The texts are read again where they lie. A bitmap of the hashed ids tells each task which of
+    them to look at; of a size that ``BITMAP`` bounds, it lets some others pass as well.
+    """
+    slots = BITMAP_PART
+    while slots < min(BITMAP, 16 * wanted.count()):
+        slots *= 2
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(slots))
+
+    parts = (
+        wanted.select(slot("first").alias("slot"))
+        .groupBy(F.floor(F.col("slot") / F.lit(BITMAP_PART)).alias("part"))
+        .agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_PART).alias("bits"))
+    )
+    bitmap = np.zeros(slots // 8, np.uint8)
+    for part, bits in parts.collect():
+        bitmap[part * len(bits) : (part + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            texts = batch.column("text").filter(pa.array((bitmap[at >> 3] >> (at & 7) & 1).astype(bool)))
+            sets = [shingle_hashes(t.as_py(), shingle_words) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ],
+                names=["key", "hashes"],
+            )
+
+    rows = documents.select(slot("id").alias("slot"), "text")
+    return rows.mapInArrow(read, "key binary, hashes array<long>").dropDuplicates(["key"])
+
+
 def minhash_components(
     documents: DataFrame,
     shingle_words: int = 5,
