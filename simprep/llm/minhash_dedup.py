@@ -3,9 +3,9 @@
 One hash function orders all shingles, and a document's sketch holds its ``k`` smallest hashes
 (bottom-k). Equal sets count once from the start. The others are compared in four steps:
 
-1. Every retained hash has an inverted list of the sketches that hold it. Two similar sets
-   share many retained hashes, so they also meet in a list of one of their rarest ones; the
-   lists of common phrases are never opened.
+1. Retained hashes have inverted lists of the sketches that hold them. A single hash of a common
+   phrase says little, so a list belongs to ``RUN`` neighbouring hashes. Similar sets share most
+   hashes and therefore such runs as well; unrelated sets hardly ever do, however many there are.
 2. Lists with the same smallest member are read together, as one cell. A sketch visits each
    of its cells once, however many lists led there.
 3. In a cell, the smallest hashes of the union of two sketches estimate their similarity. Sets
@@ -30,6 +30,8 @@ from simprep.session import stage_table
 
 #: Hashes in a sketch.
 SKETCH = 64
+#: Neighbouring hashes that lead to one inverted list, at most.
+RUN = 3
 #: Chance that the sketches of two sets right at the threshold share too few hashes.
 MISSED = 1e-7
 #: Members of a cell that are compared in one task; larger cells are cut into blocks.
@@ -76,6 +78,31 @@ def least_shared(sketch: int, percent: int, missed: float = MISSED) -> int:
     return sketch
 
 
+def run_length(percent: int, sketch: int = SKETCH) -> tuple[int, int]:
+    """``(run, small)``: neighbouring hashes that similar sketches have in common.
+
+    Among the smallest hashes of a union, sets at the threshold share each with a chance of
+    ``percent`` %. ``run`` is the longest run, up to ``RUN``, that is then missing with a chance
+    of at most ``MISSED``. Unions of up to ``small`` shingles can be without one.
+    """
+    p = percent / 100
+
+    def missing(run: int) -> float:
+        ending = [1.0] + [0.0] * (run - 1)  # chance of no run yet, by the shared hashes at the end
+        for _ in range(sketch):
+            ending = [sum(ending) * (1 - p), *[chance * p for chance in ending[:-1]]]
+        return sum(ending)
+
+    run = max((r for r in range(1, RUN + 1) if missing(r) <= MISSED), default=1)
+    small = [
+        union
+        for union in range(1, sketch + 1)
+        for shared in range(-(-percent * union // 100), union)
+        if shared <= (run - 1) * (union - shared + 1)
+    ]
+    return run, max(small, default=0)
+
+
 def union_estimate(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(shared, union)`` among the smallest hashes of the union of ``one`` and each other sketch.
 
@@ -183,30 +210,19 @@ def shingle_sketches(documents: DataFrame, shingle_words: int, id_col: str, text
 def open_cells(sets: DataFrame, percent: int) -> DataFrame:
     """``cell, i, j, set`` of every cell that a set visits; cells with one member are left out.
 
-    The rarest hashes of a sketch are opened: so many that two sketches with enough shared
-    hashes must both open one of them. Large cells are cut into blocks ``i`` and ``j`` that
-    meet pair by pair.
+    Large cells are cut into blocks ``i`` and ``j`` that meet pair by pair.
     """
-    postings = sets.select("set", F.explode("sketch").alias("value"))
+    run, small = run_length(percent)
+    starts = F.slice("sketch", F.lit(1), F.greatest(F.size("sketch") - (run - 1), F.lit(0)))
+    runs = F.transform(starts, lambda h, at: F.xxhash64(h, *[F.get("sketch", at + k) for k in range(1, run)]))
+    singles = F.when(F.col("n") <= small, F.col("sketch")).otherwise(F.array().cast("array<long>"))
+    postings = sets.select("set", F.explode(F.concat(runs, singles)).alias("value"))
     lists = (
         postings.groupBy("value")
         .agg(F.count(F.lit(1)).alias("length"), F.min("set").alias("cell"))
         .where(F.col("length") > 1)
     )
-    shared = (
-        postings.join(lists, "value")
-        .groupBy("set")
-        .agg(F.array_sort(F.collect_list(F.struct("length", "value", "cell"))).alias("lists"))
-    )
-    held = F.least(F.col("n"), F.lit(SKETCH))
-    needed = F.least(F.ceil(held * percent / F.lit(100)), F.lit(least_shared(SKETCH, percent)))
-    # Hashes that no other sketch holds are the rarest of all and lead nowhere.
-    opened = F.greatest(F.lit(0), F.size("lists") - needed + 1).cast("int")
-    visits = stage_table(
-        shared.join(sets.select("set", "n"), "set")
-        .select("set", F.explode(F.array_distinct(F.slice("lists", F.lit(1), opened)["cell"])).alias("cell")),
-        "cell-visits",
-    )
+    visits = stage_table(postings.join(lists, "value").select("cell", "set").distinct(), "cell-visits")
     sizes = visits.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")

@@ -90,3 +90,18 @@ def test_repeated_id_with_another_text(spark):
     rows = [(1, base), (1, "something else"), (2, base + " more"), (3, "something else")]
     got = minhash_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
+def test_runs_of_shared_hashes():
+    assert M.run_length(80) == (3, 5)
+    assert M.run_length(50)[0] == 1 and M.run_length(50)[1] == 0
+    rng = np.random.default_rng(2)
+    shared = rng.random((100_000, 64)) < 0.8
+    assert (shared[:, :-2] & shared[:, 1:-1] & shared[:, 2:]).any(axis=1).all()
+
+
+def test_tiny_sets(spark):
+    texts = ["a b c d e", "a b c d e f", "b a", "a b", "c d e f", "x y z", "x y z w v", "x y z w v u"]
+    rows = list(enumerate(texts))
+    got = sorted(minhash_components(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1).collect())
+    assert [r.component_id for r in got] == plain_components(rows, 1, 80)
