@@ -61,6 +61,50 @@ def shard_examples(
     )
 
 
+def group_by_length(
+    slots: DataFrame,
+    lengths: DataFrame,
+    num_shards: int,
+    batch_size: int = 8,
+    window_batches: int = 16,
+    seed: int = 0,
+    split_col: str = "split",
+    id_col: str = "example_id",
+) -> DataFrame:
+    """Exchange examples between the slots of ``shard_examples`` so that batches hold similar lengths.
+
+    A window is ``window_batches`` consecutive batches of every shard. Its examples stay in it,
+    so with shuffled slots each window is a random sample of the split. They are sorted by
+    ``n_tokens`` (from ``lengths``) and dealt to the window's batches, which come in a seeded
+    random order: no two batches of a window overlap in length, yet long and short ones
+    alternate. Every example is used as often as before.
+
+    Returns ``split, shard, shard_pos, example_id, n_tokens``. A window is put together in one
+    task; its ``num_shards * batch_size * window_batches`` narrow rows bound what that task holds.
+    """
+    per_window = num_shards * batch_size * window_batches
+    batch = F.floor(F.col("shard_pos") / F.lit(batch_size))
+    drawn = F.xxhash64(F.lit(seed), F.lit("batch"), F.col(split_col), F.col("shard"), batch)
+    example = F.struct("n_tokens", F.col("slot").alias("at"), F.col(id_col).alias("id"))
+    place = F.struct(drawn.alias("drawn"), "shard", "shard_pos")
+    windows = (
+        slots.join(lengths.select(split_col, id_col, "n_tokens"), [split_col, id_col])
+        .groupBy(split_col, F.floor(F.col("slot") / F.lit(per_window)).alias("window"))
+        .agg(
+            F.array_sort(F.collect_list(example)).alias("example"),
+            F.array_sort(F.collect_list(place)).alias("place"),
+        )
+    )
+    dealt = windows.select(split_col, F.explode(F.arrays_zip("example", "place")).alias("row"))
+    return dealt.select(
+        split_col,
+        F.col("row.place.shard").alias("shard"),
+        F.col("row.place.shard_pos").alias("shard_pos"),
+        F.col("row.example.id").alias(id_col),
+        F.col("row.example.n_tokens").alias("n_tokens"),
+    )
+
+
 def assign_batches(slots: DataFrame, batch_size: int = 8, accumulation: int = 2) -> DataFrame:
     """Add ``batch_id``, ``pos_in_batch`` and ``step`` (``accumulation`` batches per step).
 

@@ -1,18 +1,13 @@
-"""Tokenizers for rendered text: stand-in code points, or a SentencePiece model.
+"""Tokenizers for rendered text.
 
 A tokenizer turns a text column into ``array<int>`` ids: the begin-of-sequence id, then
-the text with each ``<image>`` and ``</s>`` as one special id. The stand-in runs as Spark
-expressions; the SentencePiece one is an iterator pandas UDF that loads the model once
-per task and encodes whole Arrow batches.
+the text with each ``<image>`` and ``</s>`` as one special id. The jobs take any object with
+``ids``, ``count``, ``decode`` and ``pad_id``; the one here is a stand-in of Spark expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from simprep.functions.tokens import (
     BOS_ID,
@@ -24,6 +19,7 @@ from simprep.functions.tokens import (
     decode_code_points,
 )
 
+
 class CodePointTokenizer:
     """One id per character; markers as special ids. Needs no vocabulary."""
 
@@ -38,71 +34,3 @@ class CodePointTokenizer:
 
     def decode(self, ids: Column) -> Column:
         return decode_code_points(ids, self.special_ids)
-
-
-class SentencePieceTokenizer:
-    """A SentencePiece model file, with the markers mapped to fixed special ids.
-
-    Plain SentencePiece would split ``<image>`` and ``</s>`` into several pieces, so the
-    text is cut at the markers, each segment is encoded, and the markers' ids are put
-    between them. ``model_path`` must be readable from every executor.
-    """
-
-    def __init__(
-        self,
-        model_path: str,
-        bos_id: int = BOS_ID,
-        eos_id: int = EOS_ID,
-        image_id: int = IMAGE_ID,
-        pad_id: int = PAD_ID,
-    ):
-        self.model_path = model_path
-        self.bos_id, self.eos_id, self.image_id, self.pad_id = bos_id, eos_id, image_id, pad_id
-        self.special_ids = (bos_id, eos_id, image_id, pad_id)
-
-    def _udf(self, kind: str):
-        # The closure captures only plain values, so Python workers need not import
-        # this package to run it.
-        model_path = self.model_path
-        bos, eos, image = self.bos_id, self.eos_id, self.image_id
-        special = set(self.special_ids)
-
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            import re as _re
-
-            import sentencepiece
-
-            processor = sentencepiece.SentencePieceProcessor(model_file=model_path)
-            markers = _re.compile(r"(<image>|</s>)")
-
-            def encode(text):
-                if text is None:
-                    return None
-                out = [bos]
-                for piece in markers.split(text):
-                    if piece == "<image>":
-                        out.append(image)
-                    elif piece == "</s>":
-                        out.append(eos)
-                    elif piece:
-                        out.extend(processor.encode(piece))
-                return out
-
-            def decode(ids):
-                if ids is None:
-                    return None
-                return processor.decode([int(i) for i in ids if int(i) not in special])
-
-            for batch in batches:
-                yield batch.map(encode if kind == "encode" else decode)
-
-        return F.pandas_udf(run, "array<int>" if kind == "encode" else "string")
-
-    def ids(self, text: Column) -> Column:
-        return self._udf("encode")(text)
-
-    def count(self, text: Column) -> Column:
-        return F.size(self.ids(text))
-
-    def decode(self, ids: Column) -> Column:
-        return self._udf("decode")(ids)

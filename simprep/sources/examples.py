@@ -33,51 +33,14 @@ EXAMPLE_SCHEMA = T.StructType(
 def read_examples(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """One split of chat examples, read with the declared nested schema (no inference).
 
-    ``fmt`` is ``parquet``, ``json`` (one example per line) or ``arrow`` (a saved
-    dataset folder of Arrow IPC stream shards, see ``read_arrow_shards``).
+    ``fmt`` is ``parquet`` or ``json`` (one example per line).
     """
     reader = spark.read.schema(EXAMPLE_SCHEMA)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
         return reader.json(path)
-    if fmt == "arrow":
-        return read_arrow_shards(spark, path)
-    raise ValueError(f"unknown example format {fmt!r}; use 'parquet', 'json' or 'arrow'")
-
-
-def read_arrow_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Examples saved as Arrow IPC stream files (``*.arrow`` shards of a dataset folder).
-
-    Each shard is one row of the ``binaryFile`` source, so shards spread over tasks; a
-    task decodes its shard's record batches with Arrow and keeps the declared columns,
-    cast to the declared types.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.arrow")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("content")
-    )
-
-    def decode(batches):
-        # Self-contained: Python workers need not import this package.
-        import pyarrow as pa
-
-        part = pa.struct([("type", pa.string()), ("text", pa.string())])
-        message = pa.struct([("role", pa.string()), ("content", pa.list_(part))])
-        image = pa.struct([("bytes", pa.binary()), ("path", pa.string())])
-        target = pa.schema(
-            [("example_id", pa.int64()), ("messages", pa.list_(message)), ("images", pa.list_(image))]
-        )
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                for shard_batch in pa.ipc.open_stream(content):
-                    table = pa.Table.from_batches([shard_batch]).select(target.names).cast(target)
-                    yield from table.to_batches()
-
-    return files.mapInArrow(decode, EXAMPLE_SCHEMA)
+    raise ValueError(f"unknown example format {fmt!r}; use 'parquet' or 'json'")
 
 
 def scan_example_splits(

@@ -1,11 +1,13 @@
 """Numbering examples without ids, prompt batches for generation, and subword counts."""
 
 import random
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from simprep.functions.chat import render_chat
 from simprep.functions.tokens import PAD_ID
+from simprep.operators.batches import assign_batches, group_by_length, padding_waste, shard_examples
 from simprep.operators.subwords import count_subwords, merged_length
 from simprep.plans import chat_queries as C
 from simprep.plans.generation_batches import prompts_and_answers
@@ -78,6 +80,40 @@ def test_generation_batches_pad_on_the_left(spark, data_root):
             assert real[0] == 1
 
 
+def test_length_groups_use_every_example_and_never_overlap_in_a_window(spark):
+    draw = random.Random(8)
+    made = {"train": 150, "eval": 3, "one": 1}
+    lengths = spark.createDataFrame(
+        [(split, i, draw.randint(1, 40)) for split, n in made.items() for i in range(n)],
+        "split string, example_id long, n_tokens int",
+    )
+    slots = shard_examples(lengths.select("split", "example_id"), 4, seed=0)
+
+    def grouped(seed):
+        dealt = group_by_length(slots, lengths, 4, batch_size=4, window_batches=3, seed=seed)
+        return sorted(tuple(r) for r in dealt.collect())
+
+    rows = grouped(0)
+    assert rows == grouped(0) and rows != grouped(1)
+    assert [r[:3] for r in rows] == sorted(tuple(r) for r in slots.select("split", "shard", "shard_pos").collect())
+    uses = Counter((r[0], r[3]) for r in rows)
+    assert len(uses) == lengths.count()
+    windows = defaultdict(lambda: defaultdict(list))
+    for split, shard, pos, _, n_tokens in rows:
+        windows[split, pos // 12][shard, pos // 4].append(n_tokens)
+    for batches in windows.values():
+        by_length = sorted(batches.values(), key=lambda b: (min(b), max(b)))
+        assert all(max(a) <= min(b) for a, b in zip(by_length, by_length[1:]))
+    for split, n in made.items():
+        seen = [c for (s, _), c in uses.items() if s == split]
+        assert sum(seen) == -(-n // 4) * 4 and max(seen) - min(seen) <= 1
+    waste = [
+        padding_waste(assign_batches(s, 4), lengths).where("split = 'train'").agg(F.sum("pad_tokens")).first()[0]
+        for s in (slots, group_by_length(slots, lengths, 4, 4, 3).drop("n_tokens"))
+    ]
+    assert waste[1] < waste[0] / 4
+
+
 def plain_length(word, ranks):
     parts = list(word)
     while True:
