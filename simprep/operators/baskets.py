@@ -150,12 +150,10 @@ def item_pair_lift(baskets: DataFrame) -> DataFrame:
     )
 
 
-def item_name_variants(frequencies: DataFrame) -> DataFrame:
-    """``item, plain, freq`` of names that differ only in case, outer spaces or Unicode form.
+def with_plain_form(names: DataFrame) -> DataFrame:
+    """Add ``plain``: the ``item`` in composed form (NFC), without outer spaces, in upper case.
 
-    ``plain`` is the name in composed form (NFC), without outer spaces, in upper case. Only
-    names that share it with another name are returned. Python composes the names that have
-    letters beyond ASCII; the others are composed already.
+    Python composes the names that have letters beyond ASCII; the others are composed already.
     """
 
     @F.pandas_udf("string")
@@ -164,12 +162,20 @@ def item_name_variants(frequencies: DataFrame) -> DataFrame:
 
     ascii_only = F.col("item").rlike(r"^[\x00-\x7F]*\z")
     parts = [
-        frequencies.where(ascii_only).withColumn("plain", F.col("item")),
-        frequencies.where(~ascii_only).withColumn("plain", composed("item")),
+        names.where(ascii_only).withColumn("plain", F.col("item")),
+        names.where(~ascii_only).withColumn("plain", composed("item")),
     ]
-    named = parts[0].unionByName(parts[1]).withColumn("plain", F.upper(F.trim("plain")))
+    return parts[0].unionByName(parts[1]).withColumn("plain", F.upper(F.trim("plain")))
+
+
+def item_name_variants(frequencies: DataFrame) -> DataFrame:
+    """``item, plain, freq`` of names that differ only in case, outer spaces or Unicode form.
+
+    Only names that share their plain form with another name are returned.
+    """
     return (
-        named.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("plain")))
+        with_plain_form(frequencies)
+        .withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("plain")))
         .where(F.col("names") > 1)
         .select("item", "plain", "freq")
     )

@@ -22,11 +22,13 @@ from simprep.operators import transactions as T
 from simprep.operators.components import connected_components
 from simprep.operators.minhash import minhash_similarity_join as minhash_join
 from simprep.operators.ordering import global_row_number
+from simprep.operators.repair import repair_log
 from simprep.plans.similarity_job import similarity_job as run_similarity_job
 from simprep.plans.tables import table_path, transaction_log
 from simprep.plans.upsert import apply_pair_changes, pair_changes
 from simprep.session import fresh_path, stage_table
 from simprep.sources import text
+from simprep.sources.transactions import write_transactions_csv
 
 TAU = 0.5
 
@@ -297,6 +299,14 @@ def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.item_name_variants(stage_table(item_frequencies(spark, data_dir), "item-frequencies"))
 
 
+def repair_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with readable dates and one name per item, also written as CSV deliveries."""
+    log = stage_table(transaction_log(spark, data_dir), "log-lines")
+    repaired = stage_table(repair_log(log), "repaired-log")
+    write_transactions_csv(repaired, fresh_path(spark, "repaired-deliveries"))
+    return repaired
+
+
 def suggest_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that an invoice lacks and similar invoices of other years hold."""
     pairs = stage_table(similarity_join(spark, data_dir), "pairs").select("id1", "id2")

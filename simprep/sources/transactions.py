@@ -45,6 +45,21 @@ def scan_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_transactions_csv(log: DataFrame, path: str) -> None:
+    """Write the five fields as headerless CSV files that ``scan_transactions_csv`` reads back.
+
+    Empty texts are read back as null; the join treats both as missing.
+    """
+    (
+        log.select(*TRANSACTION_FIELDS)
+        .write.mode("errorifexists")
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def scan_landed_log(spark: SparkSession, path: str, with_landing: bool = False) -> DataFrame:
     """Read the landed log (Parquet) with the declared schema.
 
