@@ -11,7 +11,7 @@ end, so the wide columns cross the network once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simprep.operators.ordering import global_row_number
@@ -19,6 +19,11 @@ from simprep.operators.ordering import global_row_number
 IGNORE_INDEX = -100
 
 
+def sampling_order(seed: int = 0, shuffle: bool = True, id_col: str = "example_id") -> Column:
+    """What ``shard_examples`` sorts a split's examples by; each row tells its own."""
+    return F.xxhash64(F.lit(seed), F.col(id_col)) if shuffle else F.col(id_col)
+
+
 def shard_examples(
     examples: DataFrame,
     num_shards: int,
@@ -37,8 +42,7 @@ def shard_examples(
     if num_shards < 1:
         raise ValueError("num_shards must be at least 1")
     w = num_shards
-    order = F.xxhash64(F.lit(seed), F.col(id_col)) if shuffle else F.col(id_col)
-    ids = examples.select(split_col, id_col).withColumn("_order", order)
+    ids = examples.select(split_col, id_col).withColumn("_order", sampling_order(seed, shuffle, id_col))
     indexed = global_row_number(ids, ["_order", id_col], group_by=[split_col], name="_index")
     counts = examples.groupBy(split_col).agg(F.count(F.lit(1)).alias("_n"))
     slots_needed = F.ceil(F.col("_n") / F.lit(w)) * F.lit(w)

@@ -113,16 +113,12 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _collated(examples: DataFrame) -> DataFrame:
+def collate(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.collate(
-        examples, CodePointTokenizer(), NUM_SHARDS, BATCH_SIZE, ACCUMULATION, SEED, shuffle=False
+        example_splits(spark, data_dir), CodePointTokenizer(), NUM_SHARDS, BATCH_SIZE, ACCUMULATION, SEED, shuffle=False
     )
 
 
-def collate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _collated(example_splits(spark, data_dir))
-
-
 def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return collate(spark, data_dir).select(
         "split", "shard", "shard_pos", "batch_id", "example_id", "input_ids", "attention_mask"
@@ -210,7 +206,10 @@ def resume_batches_from_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an unshuffled run of the train split, then resume it from step 3."""
     train = example_splits(spark, data_dir).where(F.col("split") == "train")
     stored = fresh_path(spark, "training-batches")
-    TB.write_batches(_collated(train), stored)
+    laid_out = TB.stored_layout(
+        train, CodePointTokenizer(), NUM_SHARDS, BATCH_SIZE, ACCUMULATION, SEED, shuffle=False
+    )
+    TB.write_batches(laid_out, stored)
     return TB.resume_batches(spark, stored, "train", RESUME_STEP)
 
 
