@@ -155,6 +155,23 @@ def _spans_of(text: Column, pattern: Pattern, order: int) -> Column:
     return F.transform(kept, lambda m: _span(m, order))
 
 
+def _meets(spans: Column, token: Column) -> Column:
+    """Whether ``token`` overlaps one of ``spans``, which are in order and disjoint; found by halving."""
+
+    def halve(state: Column, _: Column) -> Column:
+        middle = F.shiftright(state["low"] + state["high"], 1)
+        upper = F.struct((middle + 1).alias("low"), state["high"].alias("high"))
+        lower = F.struct(state["low"].alias("low"), middle.alias("high"))
+        return F.when(state["low"] >= state["high"], state).when(
+            F.get(spans, middle)["end"] <= token["start"], upper
+        ).otherwise(lower)
+
+    whole = F.struct(F.lit(0).alias("low"), F.size(spans).alias("high"))
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int"))
+    first = F.aggregate(steps, whole, halve, lambda state: state["low"])
+    return F.coalesce(F.get(spans, first)["start"] < token["end"], F.lit(False))
+
+
 def _span(found: Column, order: int) -> Column:
     return F.struct(found["start"].alias("start"), F.lit(order).alias("kind_order"), found["end"].alias("end"))
 
@@ -315,6 +332,7 @@ def rejection_levels(documents: DataFrame, text_col: str = "text", false_discove
 def _with_spans(documents: DataFrame, text: Column, false_discoveries: float, text_col: str) -> DataFrame:
     """``documents`` as ``row``, with its ``text``, ``base`` and ``spans``."""
     levels = rejection_levels(documents, text_col, false_discoveries)
+
     def accepted(token: Column) -> Column:
         kept = F.lit(True)
         for band, level in sorted(levels.items()):
@@ -325,9 +343,13 @@ def _with_spans(documents: DataFrame, text: Column, false_discoveries: float, te
     found = documents.select(F.struct("*").alias("row"), text.alias("text")).select(
         "row", "text", F.array_sort(base).alias("base"), _tested_tokens(F.col("text")).alias("tokens")
     )
-    added = F.filter(
-        "tokens",
-        lambda t: accepted(t) & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
+    # Matches of one pattern are disjoint, those of different patterns may overlap.
+    by_pattern = F.transform(
+        F.sequence(F.lit(0), F.lit(len(PATTERNS) - 1)), lambda k: F.filter("base", lambda s: s["kind_order"] == k)
+    )
+    added = _let(
+        by_pattern,
+        lambda patterns: F.filter("tokens", lambda t: accepted(t) & ~F.exists(patterns, lambda spans: _meets(spans, t))),
     )
     added = F.transform(added, lambda t: _span(t, len(PATTERNS)))
     return found.select("row", "text", "base", F.array_sort(F.concat("base", added)).alias("spans"))

@@ -95,15 +95,30 @@ def topic_of(text: Column, listed: Column) -> Column:
 def tempered_targets(cells: DataFrame, margin: str, temper: float, budget: float) -> DataFrame:
     """``margin, target``: shares in proportion to ``tokens ** temper``, ``budget`` in all.
 
-    A temper below 1 lifts small values. No target exceeds the tokens there are; what a value
-    cannot give is shared among the others.
+    A temper below 1 lifts small values.
     """
-    sums = (
-        cells.groupBy(margin)
-        .agg(F.sum("tokens").cast("double").alias("there"))
-        .withColumn("wish", F.pow("there", F.lit(temper)))
-        .checkpoint()
+    there = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("there"))
+    return _shared_out(there.withColumn("wish", F.pow("there", F.lit(temper))), margin, budget)
+
+
+def stated_targets(cells: DataFrame, margin: str, weights: DataFrame, budget: float) -> DataFrame:
+    """``margin, target``: shares in proportion to the ``weight`` of each ``value``, ``budget`` in all.
+
+    A value without a weight gets nothing. Weights of a repeated value add up.
+    """
+    there = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("there"))
+    wishes = weights.groupBy(F.coalesce(F.col("value").cast("string"), F.lit(UNKNOWN)).alias(margin)).agg(
+        F.sum("weight").cast("double").alias("wish")
     )
+    return _shared_out(there.join(wishes, margin, "left").fillna(0.0, ["wish"]), margin, budget)
+
+
+def _shared_out(sums: DataFrame, margin: str, budget: float) -> DataFrame:
+    """``budget`` dealt in proportion to ``wish``.
+
+    No target exceeds the tokens ``there``; what a value cannot give is shared among the others.
+    """
+    sums = sums.checkpoint()
     scale = 0.0
     while True:
         used_up = F.col("wish") * scale >= F.col("there")
@@ -138,7 +153,10 @@ def targets_within(cells: DataFrame, margin: str, outer: str, outer_targets: Dat
 def rake(
     cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 0.001, max_sweeps: int = 12
 ) -> DataFrame:
-    """``cells`` (margin columns and ``tokens``) with the fitted ``weight``.
+    """``cells`` (margin columns and ``tokens``) with the fitted ``weight`` and each margin's fit.
+
+    ``<margin>_fit`` is the part of its target that the cell's value reached; 1 is an exact fit,
+    and null stands for a target of 0.
 
     ``targets`` has a table ``margin, target`` for each margin. A sweep scales the weights to
     every margin once. Sweeps end when no margin sum was off by more than ``tolerance`` of its
@@ -159,31 +177,39 @@ def rake(
         weighted = swept.drop("factor", "off")
         if (swept.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
             break
-    return weighted.select(*cells.columns, "weight")
+    fits = [
+        F.try_divide(F.sum("weight").over(Window.partitionBy(m)), F.col(f"{m}_target")).alias(f"{m}_fit") for m in targets
+    ]
+    return weighted.select(*cells.columns, "weight", *fits)
 
 
 def _described(
-    documents: DataFrame, topics: int, id_col: str, text_col: str, source_col: str, language_col: str
+    documents: DataFrame, topics: int, id_col: str, text_col: str, source_col: str, language_col: str, topic_col: str | None
 ) -> DataFrame:
     """Every row as ``row`` with its id, margin values and number of words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     language = F.coalesce(F.col(language_col).cast("string"), F.lit(UNKNOWN))
-    # Stored, the words are counted once for all that reads them.
-    listed = stage_table(topic_words(documents.select(language.alias("language"), text.alias("text")), topics), "topics")
+    given = F.lit(None) if topic_col is None else F.coalesce(F.col(topic_col).cast("string"), F.lit(UNKNOWN))
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col(id_col).alias("id"),
         F.coalesce(F.col(source_col).cast("string"), F.lit(UNKNOWN)).alias("source"),
         language.alias("language"),
+        given.alias("topic"),
         text.alias("text"),
     )
+    tokens = F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("tokens")
+    if topic_col is not None:
+        return rows.select("row", "id", "source", "language", "topic", tokens)
+    # Stored, the words are counted once for all that reads them.
+    listed = stage_table(topic_words(documents.select(language.alias("language"), text.alias("text")), topics), "topics")
     return rows.join(F.broadcast(listed), "language", "left").select(
         "row",
         "id",
         "source",
         "language",
         F.concat_ws("/", "language", topic_of(F.col("text"), F.col("listed"))).alias("topic"),
-        F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("tokens"),
+        tokens,
     )
 
 
@@ -198,21 +224,36 @@ def _drawn(
     text_col: str,
     source_col: str,
     language_col: str,
+    topic_col: str | None,
+    weights: Mapping[str, DataFrame] | None,
 ) -> DataFrame:
     margins = ["source", "language", "topic"]
-    rows = _described(documents, topics, id_col, text_col, source_col, language_col)
+    rows = _described(documents, topics, id_col, text_col, source_col, language_col, topic_col)
     # Stored, since the texts are needed only once for the margin values.
     rows = stage_table(rows if whole else rows.drop("row"), "described")
     cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).checkpoint()
     budget = share * float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = {m: tempered_targets(cells, m, temper, budget) for m in ("source", "language")}
-    targets["topic"] = targets_within(cells, "topic", "language", targets["language"], temper)
+    weights = weights or {}
+    if unknown := set(weights) - set(margins):
+        raise ValueError(f"weights name no margin: {sorted(unknown)}; there are {margins}")
+
+    def target(margin: str) -> DataFrame:
+        if margin in weights:
+            return stated_targets(cells, margin, weights[margin], budget)
+        return tempered_targets(cells, margin, temper, budget)
+
+    targets = {m: target(m) for m in ("source", "language")}
+    if topic_col is None and "topic" not in weights:
+        targets["topic"] = targets_within(cells, "topic", "language", targets["language"], temper)
+    else:
+        targets["topic"] = target("topic")
     fitted = rake(cells, targets)
     # Stored, the cells have a known size, by which Spark chooses the join with the documents.
     fitted = stage_table(
         fitted.select(
             *margins,
             F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("probability"),
+            *[f"{m}_fit" for m in margins],
         ),
         "mixture",
     )
@@ -232,12 +273,21 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     language_col: str = "lang",
+    topic_col: str | None = None,
+    weights: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Draw documents so that sources, languages and topics reach tempered token shares.
+    """Draw documents so that sources, languages and topics reach their target token shares.
+
+    ``weights`` states targets: for ``source``, ``language`` or ``topic`` a table ``value, weight``
+    whose weights count in proportion; values it leaves out are not drawn. A margin without a
+    table gets tempered shares. ``topic_col`` names a column with topics; without one they are
+    learned.
 
     The drawn documents hold about ``share`` of all tokens (words). Returns one row per input
     row: the id, ``source``, ``language``, ``topic``, ``tokens``, ``weight`` (expected tokens
-    in the sample), ``probability`` and ``selected``. The draw depends only on id and seed.
+    in the sample), ``probability``, ``selected``, and ``source_fit``, ``language_fit`` and
+    ``topic_fit``: the part of its target that the row's source, language and topic reached. It
+    stays off 1 where targets contradict each other. The draw depends only on id and seed.
     ``topics`` is the number of topics learned for each language; a topic is written as
     ``language/word``.
 
@@ -245,9 +295,10 @@ def mix_sources(
     tokens and share the probability of their cell, which is 0 if the cell has no tokens.
     Repeated rows are drawn together. No rows give an empty result.
     """
-    drawn = _drawn(documents, False, temper, share, seed, topics, id_col, text_col, source_col, language_col)
+    drawn = _drawn(documents, False, temper, share, seed, topics, id_col, text_col, source_col, language_col, topic_col, weights)
     return drawn.select(
-        F.col("id").alias(id_col), "source", "language", "topic", "tokens", "weight", "probability", "selected"
+        F.col("id").alias(id_col), "source", "language", "topic", "tokens", "weight", "probability", "selected",
+        "source_fit", "language_fit", "topic_fit",
     )
 
 
@@ -261,7 +312,9 @@ def sample_mixture(
     text_col: str = "text",
     source_col: str = "source",
     language_col: str = "lang",
+    topic_col: str | None = None,
+    weights: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The rows of ``documents`` that ``mix_sources`` selects, with all their columns."""
-    drawn = _drawn(documents, True, temper, share, seed, topics, id_col, text_col, source_col, language_col)
+    drawn = _drawn(documents, True, temper, share, seed, topics, id_col, text_col, source_col, language_col, topic_col, weights)
     return drawn.where("selected").select("row.*")

@@ -88,3 +88,51 @@ def test_odd_rows(odd_documents):
     assert sample_mixture(odd_documents).columns == odd_documents.columns
     assert shard_documents(odd_documents.limit(0)).count() == 0
     assert mix_sources(odd_documents.limit(0)).count() == 0
+
+
+def fitted_by_hand(cells, targets, sweeps=200):
+    """Plain iterative proportional fitting; ``cells`` maps (source, language, topic) to tokens."""
+    weights = {cell: float(tokens) for cell, tokens in cells.items()}
+    for _ in range(sweeps):
+        for k, target in enumerate(targets):
+            for value, goal in target.items():
+                held = sum(w for cell, w in weights.items() if cell[k] == value)
+                for cell in weights:
+                    if cell[k] == value:
+                        weights[cell] = min(cells[cell], weights[cell] * goal / held)
+    return weights
+
+
+def test_stated_weights_equal_plain_fitting(spark):
+    rng = random.Random(8)
+    rows = [
+        (i, "w " * rng.randrange(5, 60), rng.choice("aab"), rng.choice(["en", "en", "de"]), rng.choice(["law", "art", "art"]))
+        for i in range(3_000)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, subject string")
+    shares = {"source": {"a": 1.0, "b": 1.0}, "language": {"en": 3.0, "de": 2.0}, "topic": {"law": 2.0, "art": 3.0}}
+    tables = {m: spark.createDataFrame(list(s.items()), "value string, weight double") for m, s in shares.items()}
+    mixed = mix_sources(docs, share=0.4, topic_col="subject", weights=tables).cache()
+    sums = mixed.groupBy("source", "language", "topic").agg(F.sum("tokens").alias("n"), F.sum("weight").alias("w"))
+    cells = {(r.source, r.language, r.topic): (r.n, r.w) for r in sums.collect()}
+    budget = 0.4 * sum(n for n, _ in cells.values())
+    goals = [{v: budget * w / sum(s.values()) for v, w in s.items()} for s in shares.values()]
+    for cell, expected in fitted_by_hand({c: n for c, (n, _) in cells.items()}, goals).items():
+        assert cells[cell][1] == pytest.approx(expected, rel=0.005)
+    fits = mixed.agg(*[F.max(F.abs(F.col(f"{m}_fit") - 1)) for m in shares]).first()
+    assert max(fits) < 0.002
+
+
+def test_unmet_targets_are_reported_and_unnamed_values_left_out(spark):
+    rows = [(i, "w " * 10, "a" if i < 50 else "b" if i < 90 else None, "en" if i < 50 else "de") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    tables = {
+        "source": spark.createDataFrame([("a", 1.0), ("b", 1.0)], "value string, weight double"),
+        "language": spark.createDataFrame([("en", 1.0), ("de", 3.0)], "value string, weight double"),
+    }
+    # Source a is all English, so half the tokens cannot be a while a quarter is English.
+    mixed = mix_sources(docs, share=0.4, weights=tables).collect()
+    assert not any(r.selected for r in mixed if r.source == "(unknown)")
+    assert any(abs(f - 1) > 0.05 for r in mixed for f in (r.source_fit, r.language_fit) if f is not None)
+    with pytest.raises(ValueError):
+        mix_sources(docs, weights={"colour": tables["source"]})
