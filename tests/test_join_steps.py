@@ -4,6 +4,7 @@ import pytest
 
 from simprep.operators import similarity as S
 from simprep.operators.baskets import item_frequencies, rank_items
+from simprep.plans import log_queries as L
 from tests.helpers import baskets_df
 
 SAMPLE = [(2010, 1, ["A", "B", "C"]), (2010, 2, ["A", "C", "DD"]), (2011, 3, ["A", "B", "C", "DD"])]
@@ -48,3 +49,16 @@ def test_filters(spark, tokens1, tokens2, length_filter, position_filter, kept):
         S.prefix_postings(encoded, 0.5), 0.5, length_filter=length_filter, position_filter=position_filter
     )
     assert pairs.count() == int(kept)
+
+
+@pytest.mark.parametrize("query", [L.candidate_pairs])
+def test_candidates_are_not_shuffled_to_drop_repeats(spark, monkeypatch, query):
+    baskets = [(2010 + i % 3, i, [f"i{(i * 7 + k * k) % 11}" for k in range(1 + i % 6)]) for i in range(60)]
+    encoded = S.encode_for_join(baskets_df(spark, baskets))
+    monkeypatch.setattr(L, "encoded_baskets", lambda spark, data_dir: encoded)
+    pairs = query(spark, "unused")
+    above_join = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert "Aggregate" not in above_join
+    found = [(r.year1, r.id1, r.year2, r.id2) for r in pairs.collect()]
+    plain = S.candidate_pairs(S.prefix_postings(encoded, 0.5), 0.5, length_filter=False)
+    assert sorted(found) == sorted((r.year1, r.id1, r.year2, r.id2) for r in plain.collect())
