@@ -51,7 +51,7 @@ def test_filters(spark, tokens1, tokens2, length_filter, position_filter, kept):
     assert pairs.count() == int(kept)
 
 
-@pytest.mark.parametrize("query", [L.candidate_pairs, L.length_filtered_pairs, L.cross_group_pairs, L.position_filtered_pairs])
+@pytest.mark.parametrize("query", [L.candidate_pairs, L.length_filtered_pairs, L.cross_group_pairs, L.position_filtered_pairs, L.scored_pairs])
 def test_candidates_are_not_shuffled_to_drop_repeats(spark, monkeypatch, query):
     baskets = [(2010 + i % 3, i, [f"i{(i * 7 + k * k) % 11}" for k in range(1 + i % 6)]) for i in range(60)]
     encoded = S.encode_for_join(baskets_df(spark, baskets))
