@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from simprep.operators.minhash import band_candidates
 from simprep.plans import chat_queries as C
 from simprep.plans import log_queries as L
 
@@ -77,3 +78,10 @@ def test_seeded_shards_follow_the_sampler_laws(spark, data_root):
         # the repeated examples are the first m - n of the order (slots 0 .. m-n-1)
         order = {r[1] + w * r[2]: r[3] for r in rows}
         assert {order[s] for s in range(m - n)} == {i for i, c in counts.items() if c == 2}
+
+
+def test_band_matches_with_unlike_signatures_are_no_candidates(spark):
+    """All sets agree in one band; 1 and 2 may share seven of eight items, 3 shares at most two with them."""
+    rows = [(1, 8, 0b11111111, 0, 5), (2, 8, 0b111111110, 0, 5), (3, 8, 0b1111111000000011, 0, 5)]
+    postings = spark.createDataFrame(rows, "set long, n int, sig long, pos int, token long")
+    assert [tuple(r) for r in band_candidates(postings, 0.5).collect()] == [(1, 2)]
