@@ -7,8 +7,9 @@ Plan of ``similarity_join``:
    distinct set once.
 3. Index only each set's prefix: a pair reaching the threshold always shares an item
    within both prefixes (``prefix_postings``). Postings are narrow; they carry no items.
-4. Equi-join postings on the shared item. The length and positional filters and a bound from
-   64-bit signatures are join conditions (``candidate_pairs``).
+4. Equi-join postings on the shared item, or on two shared items where one is common
+   (``narrow_postings``). The length and positional filters and a bound from 64-bit signatures
+   are join conditions (``candidate_pairs``).
 5. Fetch the two sets of each distinct candidate, score them and keep ``sim >= tau``.
 6. Ids with the same baskets form a class. Pairs of sets become pairs of classes with their best
    score (``similar_classes``), and only a caller who wants pairs of ids expands them.
@@ -44,6 +45,12 @@ from simprep.session import shuffle_partitions, stage_table
 
 # Cells per task that would hold all comparisons if every posting list were cut evenly.
 CELLS_PER_TASK = 2
+# An item in more prefixes than this is common: candidates must share a second item.
+COMMON_ITEM = 200
+# Largest basket whose items are listed in pairs.
+PAIRED_SIZE = 32
+# Longest posting list that one task compares with itself.
+LONG_LIST = 20_000
 # Ids of one class that are expanded together.
 ID_BLOCK = 512
 
@@ -82,6 +89,57 @@ def prefix_postings(
     return postings.select(*keys, "pos", "token", *head)
 
 
+def narrow_postings(
+    encoded: DataFrame,
+    tau: float,
+    common: DataFrame,
+    id_col: str = "id",
+    group_col: str | None = "year",
+    index_side: bool = False,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """Prefix postings whose ``token`` stands for one item or, if that is ``common``, for two.
+
+    A common item by itself brings together many baskets that share nothing else. Baskets that
+    need two shared items have the first two within the prefix and one place more, so a common
+    item is listed with each item after it up to there. It is listed alone for baskets that one
+    shared item can suffice, and for pairs of large baskets: these are few, and have many pairs
+    of items. ``common`` has the column ``token``; so has ``only``, to list no other items.
+
+    Tokens are hashes; two that collide only add candidates. ``n - pos`` is the largest overlap
+    that is still possible, as for single items.
+    """
+    p, q = tau_fraction(tau)
+    n, pos, length = F.col("n"), F.col("pos"), F.col("length")
+    keys = [*_keys(id_col, group_col), "n", "sig_a"]
+    items = (
+        encoded.withColumn("length", (index_prefix_length if index_side else prefix_length)(n, p, q))
+        .withColumn("prefix", F.slice("tokens", F.lit(1), length + 1))
+        .select(*keys, "length", "prefix", F.posexplode(F.slice("prefix", F.lit(1), length)).alias("pos", "item"))
+    )
+    if only is not None:
+        items = items.join(F.broadcast(only.select(F.col("token").alias("item"))), "item", "left_semi")
+    marked = F.broadcast(common.select(F.col("token").alias("item"), F.lit(True).alias("marked")))
+    is_common = F.col("marked").isNotNull()
+    # A small basket has no partner above PAIRED_SIZE.
+    small = F.lit(q) * n <= F.lit(p * PAIRED_SIZE)
+    paired = is_common & (small if index_side else n <= PAIRED_SIZE)
+    places = F.when(paired, F.size("prefix")).otherwise(1)
+    # Place 0 is the item itself, which stands for the item alone.
+    place, second = F.col("place"), F.col("second")
+    return (
+        items.join(marked, "item", "left")
+        .withColumn("alone", ~is_common | ~small | (length >= n))
+        .select(*keys, "pos", "item", "alone", F.posexplode(F.slice("prefix", pos + 1, places)).alias("place", "second"))
+        .where((place > 0) | F.col("alone"))
+        .select(
+            *keys,
+            (pos + F.greatest(place - 1, F.lit(0))).alias("pos"),
+            F.when(place > 0, F.xxhash64("item", second)).otherwise(F.xxhash64("item")).alias("token"),
+        )
+    )
+
+
 def long_lists(postings: DataFrame, side: int | None = None) -> DataFrame:
     """``token, pieces`` for tokens with more than ``side`` postings.
 
@@ -321,11 +379,20 @@ def similar_basket_pairs(
     tau = check_tau(tau)
     if "sig_a" not in encoded.columns:
         encoded = with_bitmaps(encoded, by_value=isinstance(encoded.schema["tokens"].dataType.elementType, (T.LongType, T.IntegerType)))
-    postings = prefix_postings(encoded, tau, id_col, group_col)
+    side = side or LONG_LIST
+    lengths = prefix_postings(encoded, tau, id_col, group_col).groupBy("token").agg(F.count(F.lit(1)).alias("length"))
+    frequent = stage_table(lengths.where(F.col("length") > min(side, COMMON_ITEM)), "frequent-items")
+    common = frequent.where(F.col("length") > COMMON_ITEM)
+    # The list of two items is no longer than that of the first.
+    longest = frequent.where(F.col("length") > side)
+    long = None
+    if not longest.isEmpty():
+        long = stage_table(long_lists(narrow_postings(encoded, tau, common, id_col, group_col, only=longest), side), "long-lists")
+    postings = narrow_postings(encoded, tau, common, id_col, group_col)
     candidates = candidate_pairs(
         postings, tau, id_col, group_col,
-        long=long_lists(postings, side),
-        index_postings=prefix_postings(encoded, tau, id_col, group_col, index_side=True),
+        long=long,
+        index_postings=narrow_postings(encoded, tau, common, id_col, group_col, index_side=True),
         bitmaps=True,
     )
     pairs = filter_threshold(score_pairs(fetch_tokens(candidates, encoded, id_col, group_col)), tau)

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -88,6 +89,32 @@ def test_cut_lists_give_same_pairs(spark):
     assert pairs_of(S.similarity_join(df, 0.5, side=2)) == brute_force_pairs(baskets, 0.5)
 
 
+@pytest.mark.parametrize("tau, side", [(0.3, None), (0.5, None), (0.5, 3), (0.8, None)])
+def test_common_items_lose_no_pair(spark, monkeypatch, tau, side):
+    """Nearly every item is common here, and baskets stand on both sides of the largest paired size."""
+    monkeypatch.setattr(S, "COMMON_ITEM", 2)
+    monkeypatch.setattr(S, "PAIRED_SIZE", 6)
+    draw = random.Random(5)
+    baskets = [(2000 + i % 3, i, draw.sample("ABCDEFGHIJKLMN", draw.choice([1, 2, 3, 4, 6, 9, 12]))) for i in range(150)]
+    assert pairs_of(S.similarity_join(baskets_df(spark, baskets), tau, side=side)) == brute_force_pairs(baskets, tau)
+
+
+def test_a_common_item_alone_brings_no_baskets_together(spark, monkeypatch):
+    """1,000 baskets share one item of their prefix and nothing else."""
+    met = []
+    join = S.grid_self_join
+
+    def counted(left, right, condition, *rest):
+        met.append(join(left, right, F.lit(True), *rest).where("id1 != id2").count())
+        return join(left, right, condition, *rest)
+
+    monkeypatch.setattr(S, "grid_self_join", counted)
+    own = [F.col("id") * 3 + k for k in (2, 3, 4)]
+    encoded = spark.range(1000).select("id", F.array(F.lit(1).cast("long"), *own).alias("tokens"), F.lit(4).alias("n"))
+    assert S.similar_basket_pairs(encoded, 0.5, group_col=None).count() == 0
+    assert met == [0]
+
+
 def test_few_copies_at_many_partitions(spark):
     """A third of all baskets hold one item; copies grow with the root of 2,000 tasks, not with it."""
     baskets = spark.range(30_000).select(
