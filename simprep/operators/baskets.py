@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from simprep.functions.parsing import present_item
 from simprep.operators.ordering import global_row_number
+from simprep.session import stage_table
 
 
 def _usable_item(item: Column, dtype: T.DataType) -> Column:
@@ -122,23 +123,34 @@ def item_pair_lift(baskets: DataFrame) -> DataFrame:
 
     ``lift`` is the number of baskets with both items over the number that their
     frequencies predict; only pairs above 1 are kept, tested in whole numbers. Each basket
-    lists its own pairs, which are counted before they are shuffled.
+    lists its own pairs, which are counted before they are shuffled. Items are numbered in the
+    order of their names and listed with their frequencies, so pairs are narrow and tested as
+    soon as they are counted; only those kept get their names.
     """
-    filled = baskets.where(F.col("n") >= 1)
+    filled = stage_table(baskets.where(F.col("n") >= 1).select("items"), "filled-baskets")
     total = filled.count()
-    frequencies = item_frequencies(filled)
+    frequencies = stage_table(item_frequencies(filled), "item-frequencies")
+    numbers = stage_table(global_row_number(frequencies, ["item"], name="number"), "item-numbers")
+    numbered = (
+        filled.withColumn("basket", F.monotonically_increasing_id())
+        .select("basket", F.explode("items").alias("item"))
+        .join(numbers, "item")
+        .groupBy("basket")
+        .agg(F.array_sort(F.collect_list(F.struct("number", "freq"))).alias("items"))
+    )
+    one, two = ([F.col(f"item{k}.{c}").alias(f"{c}{k}") for c in ("number", "freq")] for k in (1, 2))
     both = (
-        filled.select("items", F.posexplode("items").alias("pos", "item1"))
+        numbered.select("items", F.posexplode("items").alias("pos", "item1"))
         .select("item1", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item2"))
-        .groupBy("item1", "item2")
+        .groupBy(*one, *two)
         .agg(F.count(F.lit(1)).alias("n_both"))
     )
     whole = "decimal(38,0)"
     found, expected = F.col("n_both").cast(whole) * F.lit(total), F.col("freq1").cast(whole) * F.col("freq2")
     return (
-        both.join(frequencies.select(F.col("item").alias("item1"), F.col("freq").alias("freq1")), "item1")
-        .join(frequencies.select(F.col("item").alias("item2"), F.col("freq").alias("freq2")), "item2")
-        .where(found > expected)
+        both.where(found > expected)
+        .join(numbers.select(F.col("number").alias("number1"), F.col("item").alias("item1")), "number1")
+        .join(numbers.select(F.col("number").alias("number2"), F.col("item").alias("item2")), "number2")
         .select(
             "item1",
             "item2",

@@ -9,6 +9,7 @@ from simprep.operators import baskets as B
 from simprep.operators import transactions as T
 from simprep.operators.ordering import global_row_number
 from simprep.sources.transactions import LANDED_SCHEMA, orders_to_transaction_log
+from tests.helpers import baskets_df
 
 
 def test_parse_year_cases(spark):
@@ -154,3 +155,15 @@ def test_project_error_mode_names_the_line(spark):
     log = landed(spark, [("1", "A", 1, "1/1/2010 1:00", 1.0), ("C9", "A", 1, "1/1/2010 1:00", 1.0)])
     with pytest.raises(Exception, match="C9"):
         T.project_transactions(log, on_bad="error").collect()
+
+
+def test_item_pairs_are_counted_by_number(spark):
+    baskets = baskets_df(spark, [(2010, 1, ["b", "a"]), (2010, 2, ["a", "b", "é"]), (2011, 2, ["Z"]), (2011, 3, [])])
+    lift = B.item_pair_lift(baskets)
+    # Names in the rows that are shuffled to count pairs would make up most of their size.
+    plan = lift._jdf.queryExecution().optimizedPlan().toString()
+    counted = next(line for line in plan.splitlines() if "Aggregate" in line and "n_both" in line)
+    assert "number1" in counted and "item1" not in counted.split("[")[1]
+    assert sorted(tuple(r) for r in lift.collect()) == [
+        ("a", "b", 2, 2, 2, 1.5), ("a", "é", 2, 1, 1, 1.5), ("b", "é", 2, 1, 1, 1.5),
+    ]
