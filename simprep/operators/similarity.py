@@ -11,8 +11,9 @@ Plan of ``similarity_join``:
    (``narrow_postings``). The length and positional filters and a bound from 64-bit signatures
    are join conditions (``candidate_pairs``).
 5. Fetch the two sets of each distinct candidate, score them and keep ``sim >= tau``.
-6. Ids with the same baskets form a class. Pairs of sets become pairs of classes with their best
-   score (``similar_classes``), and only a caller who wants pairs of ids expands them.
+6. Ids with the same baskets form a class, and the join takes the baskets of each class once. Pairs
+   of classes have their best score (``similar_classes``). Most classes have one id, so their pairs
+   are the result already; only a caller who wants pairs of ids expands the others.
 
 An item shared by a great many prefixes would put one long posting list into one task. Both
 sides of such a list are cut into pieces, and every left piece meets every right piece in a cell
@@ -302,22 +303,25 @@ def grid_self_join(
 
 
 def _orient_sides(pairs: DataFrame, id_col: str) -> DataFrame:
-    """Swap every ``*1``/``*2`` column pair where ``id1 > id2``."""
+    """Swap every ``*1``/``*2`` column pair where ``id1 > id2``; ``sim`` stays."""
     swap = F.col(f"{id_col}1") > F.col(f"{id_col}2")
     out = []
     for c in pairs.columns:
+        if c == "sim":
+            out.append(F.col(c))
+            continue
         other = f"{c[:-1]}{'2' if c.endswith('1') else '1'}"
         out.append(F.when(swap, F.col(other)).otherwise(F.col(c)).alias(c))
     return pairs.select(*out)
 
 
 def fetch_tokens(
-    pairs: DataFrame, encoded: DataFrame, id_col: str = "id", group_col: str | None = "year"
+    pairs: DataFrame, encoded: DataFrame, id_col: str = "id", group_col: str | None = "year", carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``tokens1`` and ``tokens2``, the complete sets of each candidate pair."""
+    """Add ``tokens1`` and ``tokens2``, the complete sets of each candidate pair, and the ``carried`` columns."""
     keys = _keys(id_col, group_col)
     for k in ("1", "2"):
-        pairs = pairs.join(_side(encoded.select(*keys, "tokens"), k), [f"{key}{k}" for key in keys])
+        pairs = pairs.join(_side(encoded.select(*keys, "tokens", *carried), k), [f"{key}{k}" for key in keys])
     return pairs
 
 
@@ -374,8 +378,9 @@ def similar_basket_pairs(
     id_col: str = "id",
     group_col: str | None = "year",
     side: int | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Scored basket pairs at or above ``tau``, one row per basket pair."""
+    """Scored basket pairs at or above ``tau``, one row per basket pair, with the ``carried`` columns of both."""
     tau = check_tau(tau)
     if "sig_a" not in encoded.columns:
         encoded = with_bitmaps(encoded, by_value=isinstance(encoded.schema["tokens"].dataType.elementType, (T.LongType, T.IntegerType)))
@@ -395,7 +400,7 @@ def similar_basket_pairs(
         index_postings=narrow_postings(encoded, tau, common, id_col, group_col, index_side=True),
         bitmaps=True,
     )
-    pairs = filter_threshold(score_pairs(fetch_tokens(candidates, encoded, id_col, group_col)), tau)
+    pairs = filter_threshold(score_pairs(fetch_tokens(candidates, encoded, id_col, group_col, carried)), tau)
     if tau > 1:
         pairs = pairs.where(F.lit(False))
     return pairs
@@ -432,16 +437,37 @@ def encode_for_join(
 class SimilarClasses:
     """Ids with the same baskets as classes, and the pairs of classes that reach a threshold.
 
-    ``members`` has ``class, id``; ``classes`` has ``class, ids`` (their number) and ``first``
-    (the smallest); ``pairs`` has ``class1 <= class2`` and ``sim``, the best score of any two of
-    their ids. A class is paired with itself if it has several ids and they are similar.
+    A ``class`` is named by its smallest id. ``members`` has ``class, id`` for classes of several
+    ids. ``pairs`` has ``class1 <= class2`` with ``ids1`` and ``ids2``, their numbers of ids, and
+    ``sim``, the best score of any two of their ids. A class is paired with itself if it has
+    several ids and they are similar.
     """
 
     members: DataFrame
-    classes: DataFrame
     pairs: DataFrame
 
 
+def id_classes(
+    baskets: DataFrame, columns: Sequence[str], id_col: str = "id", group_col: str | None = "year"
+) -> tuple[DataFrame, DataFrame]:
+    """``class, ids, profile`` of ids with the same baskets, and ``class, id`` of those with several ids.
+
+    A profile lists the ``group`` and ``columns`` of each basket of an id.
+    """
+    group = F.col(group_col) if group_col else F.lit(0)
+    profiles = stage_table(
+        baskets.groupBy(F.col(id_col).alias("id")).agg(
+            F.array_sort(F.collect_list(F.struct(group.alias("group"), *columns))).alias("profile")
+        ),
+        "id-profiles",
+    )
+    classes = stage_table(
+        profiles.groupBy("profile").agg(F.count(F.lit(1)).alias("ids"), F.min("id").alias("class")), "id-classes"
+    )
+    members = profiles.join(classes.where(F.col("ids") > 1).select("profile", "class"), "profile").select("class", "id")
+    return classes, members
+
+
 def similar_classes(
     baskets: DataFrame,
     tau: float,
@@ -453,12 +479,27 @@ def similar_classes(
     """The result of ``similarity_join`` by classes of ids, without listing pairs of ids."""
     tau = check_tau(tau)
     encoded = encode_for_join(baskets, id_col, group_col, stage)
-    sets = stage_table(
-        encoded.groupBy("tokens", "n", "sig_a").agg(F.count(F.lit(1)).alias("baskets")).withColumn("set", F.monotonically_increasing_id()),
-        "distinct-sets",
+    classes, members = id_classes(encoded, ["tokens", "n", "sig_a"], id_col, group_col)
+    held = classes.select("class", "ids", (F.size("profile") > 1).alias("several"), F.inline("profile"))
+    group = "group" if group_col else None
+    found = similar_basket_pairs(held, tau, "class", group, side, carried=["ids", "several"]).select(
+        "class1", "class2", "ids1", "ids2", "sim", (F.col("several1") | F.col("several2")).alias("repeats")
     )
-    pairs = similar_basket_pairs(sets, tau, "set", None, side).select("set1", "set2", "sim")
-    return classes_of_sets(pairs, encoded.join(sets.select("tokens", "set"), "tokens"), tau, id_col, group_col)
+    found = stage_table(found, "class-pairs")
+    # Only ids with several baskets can be found together more than once.
+    again = found.where("repeats").groupBy("class1", "class2", "ids1", "ids2").agg(F.max("sim").alias("sim"))
+    within = classes.where(F.col("ids") > 1).select("class", "ids", "profile", F.inline("profile"))
+    within = within.select("class", "ids", *[F.col(c).alias(f"{c}1") for c in ("group", "tokens", "n")], F.inline("profile"))
+    sim = jaccard(overlap_of(F.col("tokens1"), F.col("tokens")), F.col("n1"), F.col("n"))
+    alike = within.where((F.col("group1") != F.col("group")) | F.lit(group_col is None)).groupBy("class", "ids").agg(F.max(sim).alias("sim"))
+    alike = alike.where((F.col("sim") >= F.lit(tau)) & F.lit(tau <= 1))
+    pairs = (
+        found.where("not repeats")
+        .drop("repeats")
+        .union(again)
+        .union(alike.select("class", "class", "ids", "ids", "sim"))
+    )
+    return SimilarClasses(members, pairs)
 
 
 def classes_of_sets(
@@ -469,23 +510,10 @@ def classes_of_sets(
     ``pairs`` has each ``set1, set2, sim`` once and ``baskets`` the ``set`` of each basket.
     Baskets with the same set pair at 1.0.
     """
-    group = F.col(group_col) if group_col else F.lit(0)
-    profiles = stage_table(
-        baskets.groupBy(F.col(id_col).alias("id")).agg(
-            F.array_sort(F.collect_list(F.struct(group.alias("group"), F.col("set")))).alias("profile")
-        ),
-        "id-profiles",
-    )
-    classes = stage_table(
-        profiles.groupBy("profile")
-        .agg(F.count(F.lit(1)).alias("ids"), F.min("id").alias("first"))
-        .withColumn("class", F.monotonically_increasing_id()),
-        "id-classes",
-    )
+    classes, members = id_classes(baskets, ["set"], id_col, group_col)
     held = classes.select("class", "ids", F.inline("profile"))
     same = held.select(F.col("set").alias("set1"), F.col("set").alias("set2"), F.lit(1.0).alias("sim")).distinct()
-    c1, c2 = F.col("class1"), F.col("class2")
-    cond = (c1 != c2) | (F.col("ids1") > 1)
+    cond = (F.col("class1") != F.col("class2")) | (F.col("ids1") > 1)
     if group_col:
         cond = cond & (F.col("group1") != F.col("group2"))
     found = (
@@ -493,11 +521,10 @@ def classes_of_sets(
         .join(_side(held, "1"), "set1")
         .join(_side(held, "2"), "set2")
         .where(cond)
-        .groupBy(F.least(c1, c2).alias("class1"), F.greatest(c1, c2).alias("class2"))
-        .agg(F.max("sim").alias("sim"))
+        .select("class1", "class2", "ids1", "ids2", "sim")
     )
-    members = profiles.join(classes.select("profile", "class"), "profile").select("class", "id")
-    return SimilarClasses(members, classes.select("class", "ids", "first"), found)
+    best = _orient_sides(found, "class").groupBy("class1", "class2", "ids1", "ids2").agg(F.max("sim").alias("sim"))
+    return SimilarClasses(members, best)
 
 
 def similarity_join(
@@ -520,48 +547,50 @@ def similarity_join(
 def expand_classes(similar: SimilarClasses, id_col: str = "id") -> DataFrame:
     """All pairs of ids of the similar classes, each once.
 
-    The ids of a large class are gathered in blocks, and every two blocks are expanded by
-    themselves, so a very common basket is spread over many tasks.
+    Classes of one id are that pair already. The ids of other classes are gathered in blocks, and
+    every two blocks are expanded by themselves, so a very common basket is spread over many tasks.
     """
-    blocks = F.ceil(F.col("ids") / F.lit(ID_BLOCK)).cast("int")
-    sizes = similar.classes.select("class", blocks.alias("blocks"))
+    single = (F.col("ids1") == 1) & (F.col("ids2") == 1)
+    plain = similar.pairs.where(single).select(F.col("class1").alias(f"{id_col}1"), F.col("class2").alias(f"{id_col}2"), "sim")
+
+    def blocks(ids: str) -> Column:
+        return F.ceil(F.col(ids) / F.lit(ID_BLOCK)).cast("int")
+
+    sizes = similar.members.groupBy("class").agg(F.count(F.lit(1)).alias("ids"))
     gathered = (
         similar.members.join(sizes, "class")
-        .groupBy("class", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+        .groupBy("class", F.pmod(F.xxhash64("id"), blocks("ids")).cast("int").alias("block"))
         .agg(F.collect_list("id").alias("ids"))
     )
-    large = sizes.where(F.col("blocks") > 1)
-    pairs = similar.pairs
+    pairs = similar.pairs.where(~single).select("class1", "class2", "sim", *[blocks(f"ids{k}").alias(f"blocks{k}") for k in (1, 2)], "ids1", "ids2")
     for k in ("1", "2"):
-        count = F.coalesce(f"blocks{k}", F.lit(1))
-        pairs = pairs.join(_side(large, k), f"class{k}", "left").withColumn(
-            f"block{k}", F.explode(F.sequence(F.lit(0), count - 1))
-        )
+        pairs = pairs.withColumn(f"block{k}", F.explode(F.sequence(F.lit(0), F.col(f"blocks{k}") - 1)))
+    pairs = pairs.select("class1", "block1", "class2", "block2", "sim")
     parts = shuffle_partitions(similar.pairs.sparkSession)
+    for k in ("1", "2"):
+        keys = [f"class{k}", f"block{k}"]
+        pairs = pairs.repartition(parts, *keys).join(_side(gathered, k).repartition(parts, *keys), keys, "left")
     i1, i2 = F.col("i1"), F.col("i2")
-    return (
-        pairs.select("class1", "block1", "class2", "block2", "sim")
-        .join(_side(gathered, "1"), ["class1", "block1"])
-        .repartition(parts, "class2", "block2")
-        .join(_side(gathered, "2").repartition(parts, "class2", "block2"), ["class2", "block2"])
+    own = [F.coalesce(f"ids{k}", F.array(f"class{k}")).alias(f"ids{k}") for k in (1, 2)]
+    expanded = (
+        pairs.select("class1", "class2", "sim", *own)
         .select("class1", "class2", "sim", "ids2", F.explode("ids1").alias("i1"))
         .select("class1", "class2", "sim", "i1", F.explode("ids2").alias("i2"))
         .where((F.col("class1") != F.col("class2")) | (i1 < i2))
         .select(F.least(i1, i2).alias(f"{id_col}1"), F.greatest(i1, i2).alias(f"{id_col}2"), "sim")
     )
+    return plain.union(expanded)
 
 
 def count_pairs(similar: SimilarClasses, thresholds: Sequence[float]) -> DataFrame:
     """``tau, n_pairs``: pairs of ids that reach each threshold, counted from class sizes."""
-    sizes = similar.classes.select("class", "ids")
-    pairs = similar.pairs.join(_side(sizes, "1"), "class1").join(_side(sizes, "2"), "class2")
     ids1, ids2 = F.col("ids1"), F.col("ids2")
     number = F.when(F.col("class1") == F.col("class2"), F.shiftright(ids1 * (ids1 - 1), 1)).otherwise(ids1 * ids2)
     reached = [
         F.struct(F.lit(float(t)).alias("tau"), F.coalesce(F.sum(F.when(F.col("sim") >= t, number)), F.lit(0)).alias("n_pairs"))
         for t in thresholds
     ]
-    return pairs.agg(F.array(*reached).alias("rows")).select(F.inline("rows"))
+    return similar.pairs.agg(F.array(*reached).alias("rows")).select(F.inline("rows"))
 
 
 def cluster_links(similar: SimilarClasses) -> DataFrame:
@@ -570,28 +599,32 @@ def cluster_links(similar: SimilarClasses) -> DataFrame:
     Every id of a class is similar to every id of a partner class. So each pair of classes
     needs one link, and each id one to the smallest of its class.
     """
-    firsts = similar.classes.select("class", "first")
-    pairs = similar.pairs.join(_side(firsts, "1"), "class1").join(_side(firsts, "2"), "class2")
-    linked = pairs.select(F.explode(F.array("class1", "class2")).alias("class")).distinct()
-    within = similar.members.join(linked, "class").join(firsts, "class")
-    return pairs.select(F.col("first1").alias("id1"), F.col("first2").alias("id2")).union(within.select("first", "id"))
+    sides = F.array(*[F.struct(F.col(f"class{k}").alias("class"), F.col(f"ids{k}").alias("ids")) for k in (1, 2)])
+    linked = similar.pairs.select(F.inline(sides)).where(F.col("ids") > 1).select("class").distinct()
+    within = similar.members.join(linked, "class")
+    return similar.pairs.select(F.col("class1").alias("id1"), F.col("class2").alias("id2")).union(within.select("class", "id"))
 
 
 def earliest_similar(similar: SimilarClasses) -> DataFrame:
     """``id, earliest, sim``: for each id the smallest id below it that it is similar to."""
-    firsts = similar.classes.select("class", "first")
-    one, two = F.col("class1"), F.col("class2")
-    both = F.array(
-        F.struct(one.alias("class"), two.alias("partner"), "sim"), F.struct(two.alias("class"), one.alias("partner"), "sim")
-    )
-    sides = similar.pairs.select(F.inline(both)).join(firsts.withColumnRenamed("class", "partner"), "partner")
-    found = F.struct(F.col("first").alias("id"), "sim")
+    one, two = ((F.col(f"class{k}"), F.col(f"ids{k}")) for k in (1, 2))
+    both = F.array(*[
+        F.struct(a[0].alias("class"), a[1].alias("ids"), b[0].alias("partner"), "sim") for a, b in ((one, two), (two, one))
+    ])
+    found = F.struct(F.col("partner").alias("id"), "sim")
     own = F.col("class") == F.col("partner")
-    best = sides.groupBy("class").agg(F.min(F.when(own, found)).alias("own"), F.min(F.when(~own, found)).alias("other"))
+    best = (
+        similar.pairs.select(F.inline(both))
+        .groupBy("class", "ids")
+        .agg(F.min(F.when(own, found)).alias("own"), F.min(F.when(~own, found)).alias("other"))
+    )
+    several = F.col("ids") > 1
+    each = best.where(~several).withColumn("id", F.col("class")).union(
+        best.where(several).join(similar.members, "class")
+    )
     inside = F.when(F.col("own.id") != F.col("id"), F.col("own"))
     return (
-        similar.members.join(best, "class")
-        .select("id", F.least(inside, "other").alias("found"))
+        each.select("id", F.least(inside, "other").alias("found"))
         .where(F.col("found.id") < F.col("id"))
         .select("id", F.col("found.id").alias("earliest"), "found.sim")
     )

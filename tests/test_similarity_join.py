@@ -139,6 +139,14 @@ def test_equal_baskets_are_expanded_in_blocks(spark, monkeypatch):
     assert pairs_of(S.similarity_join(baskets_df(spark, baskets), 0.5)) == brute_force_pairs(baskets, 0.5)
 
 
+def test_pairs_of_single_ids_need_no_expansion(spark):
+    similar = S.similar_classes(baskets_df(spark, SAMPLE), 0.5)
+    assert similar.members.count() == 0
+    assert sorted(tuple(r) for r in similar.pairs.select("class1", "class2", "ids1", "ids2", "sim").collect()) == [
+        (1, 3, 1, 1, 0.75), (2, 3, 1, 1, 0.75),
+    ]
+
+
 def test_counts_and_clusters_without_listing_equal_baskets(spark):
     """100,000 equal baskets over two years form 2.5 billion pairs."""
     baskets = spark.range(100_000).select(
