@@ -115,6 +115,28 @@ def test_a_common_item_alone_brings_no_baskets_together(spark, monkeypatch):
     assert met == [0]
 
 
+def test_small_baskets_are_scored_where_they_meet(spark, monkeypatch):
+    """Baskets of nine items share five or six: many candidates, none of which is shuffled."""
+    fetched = []
+    fetch = S.fetch_tokens
+
+    def counted(pairs, *rest):
+        fetched.append(pairs.count())
+        return fetch(pairs, *rest)
+
+    monkeypatch.setattr(S, "fetch_tokens", counted)
+    draw = random.Random(3)
+    baskets = [(2010 + i % 3, i, draw.sample("ABCDEFGHIJKLMN", 9)) for i in range(80)]
+    assert pairs_of(S.similarity_join(baskets_df(spark, baskets), 0.5)) == brute_force_pairs(baskets, 0.5)
+    assert fetched == [0]
+
+
+def test_very_large_baskets_are_compared(spark):
+    items = [f"i{k}" for k in range(3000)]
+    baskets = [(2010, 1, items), (2011, 2, items[:2400]), (2012, 3, items[:60]), (2013, 4, items[:70])]
+    assert pairs_of(S.similarity_join(baskets_df(spark, baskets), 0.5)) == {(1, 2): 0.8, (3, 4): 60 / 70}
+
+
 def test_few_copies_at_many_partitions(spark):
     """A third of all baskets hold one item; copies grow with the root of 2,000 tasks, not with it."""
     baskets = spark.range(30_000).select(
