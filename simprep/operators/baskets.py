@@ -199,24 +199,35 @@ def missing_items(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     ``pairs`` has each similar pair ``id1, id2`` once; ``baskets`` has one set of ``items``
     per id. ``share`` is the part of the id's partners that hold the item. Each pair yields
     only the items that one side lacks, and these are counted before they are shuffled.
+
+    An id may stand for several invoices with the same items. ``pairs`` then has their numbers,
+    ``ids1`` and ``ids2``, and pairs such an id with itself if its invoices are similar.
     """
+    if "ids1" not in pairs.columns:
+        pairs = pairs.withColumns({"ids1": F.lit(1), "ids2": F.lit(1)})
     one, two = (
         baskets.select(F.col("id").alias(f"id{k}"), F.col("items").alias(f"items{k}")) for k in (1, 2)
     )
     sides = F.array(
-        F.struct(F.col("id1").alias("id"), F.array_except("items2", "items1").alias("lacks")),
-        F.struct(F.col("id2").alias("id"), F.array_except("items1", "items2").alias("lacks")),
+        F.struct(F.col("id1").alias("id"), F.col("ids2").alias("ids"), F.array_except("items2", "items1").alias("lacks")),
+        F.struct(F.col("id2").alias("id"), F.col("ids1").alias("ids"), F.array_except("items1", "items2").alias("lacks")),
+    )
+    lacking = pairs.where("id1 != id2").join(one, "id1").join(two, "id2").select(F.inline(sides))
+    others = F.array(
+        F.struct(F.col("id1").alias("id"), F.col("ids2").alias("ids")),
+        F.struct(F.col("id2").alias("id"), F.col("ids1").alias("ids")),
     )
-    lacking = pairs.join(one, "id1").join(two, "id2").select(F.inline(sides))
+    own = F.array(F.struct(F.col("id1").alias("id"), (F.col("ids1") - 1).alias("ids")))
     partners = (
-        pairs.select(F.explode(F.array("id1", "id2")).alias("id"))
+        pairs.where("id1 != id2").select(F.inline(others))
+        .union(pairs.where("id1 = id2").select(F.inline(own)))
         .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("partners"))
+        .agg(F.sum("ids").alias("partners"))
     )
     return (
-        lacking.select("id", F.explode("lacks").alias("item"))
+        lacking.select("id", "ids", F.explode("lacks").alias("item"))
         .groupBy("id", "item")
-        .agg(F.count(F.lit(1)).alias("n_partners"))
+        .agg(F.sum("ids").alias("n_partners"))
         .join(partners, "id")
         .select("id", "item", "n_partners", (F.col("n_partners") / F.col("partners")).alias("share"))
     )

@@ -167,3 +167,10 @@ def test_item_pairs_are_counted_by_number(spark):
     assert sorted(tuple(r) for r in lift.collect()) == [
         ("a", "b", 2, 2, 2, 1.5), ("a", "é", 2, 1, 1, 1.5), ("b", "é", 2, 1, 1, 1.5),
     ]
+
+
+def test_missing_items_count_all_invoices_that_an_id_stands_for(spark):
+    """Three similar invoices hold A and B, two others A and C."""
+    pairs = spark.createDataFrame([(1, 2, 3, 2), (1, 1, 3, 3)], "id1 long, id2 long, ids1 long, ids2 long")
+    baskets = spark.createDataFrame([(1, ["A", "B"]), (2, ["A", "C"])], "id long, items array<string>")
+    assert sorted(tuple(r) for r in B.missing_items(pairs, baskets).collect()) == [(1, "C", 2, 0.5), (2, "B", 3, 1.0)]
